@@ -55,7 +55,11 @@ DEFAULT_ADDRESS = "Sin dirección"
 # Separator between the parts of a surrogate key.
 KEY_SEPARATOR = "|"
 
-_HUNDRED = F.lit(100.0)
+
+
+def _hundred() -> Column:
+    # A double literal, so money arithmetic stays in doubles rather than decimals.
+    return F.lit(100.0)
 
 
 def _col(c: Column | str) -> Column:
@@ -64,7 +68,7 @@ def _col(c: Column | str) -> Column:
 
 def round_half_even(c: Column | str) -> Column:
     """Two decimals, ties to even, judged on the double ``x * 100``."""
-    return F.rint(_col(c) * _HUNDRED) / _HUNDRED
+    return F.rint(_col(c) * _hundred()) / _hundred()
 
 
 def round_half_away(c: Column | str) -> Column:
@@ -73,12 +77,12 @@ def round_half_away(c: Column | str) -> Column:
     ``round(y, 0)`` on the already-scaled double rounds half up on its exact
     value; infinities and NaN pass through unchanged, nulls stay null.
     """
-    return F.round(_col(c) * _HUNDRED, 0) / _HUNDRED
+    return F.round(_col(c) * _hundred(), 0) / _hundred()
 
 
 def cents(c: Column | str) -> Column:
     """Integer cents of a money double: ``x * 100`` rounded half away from zero."""
-    return F.round(_col(c) * _HUNDRED, 0).cast("bigint")
+    return F.round(_col(c) * _hundred(), 0).cast("bigint")
 
 
 def sum_of_cents(c: Column | str) -> Column:
@@ -86,13 +90,13 @@ def sum_of_cents(c: Column | str) -> Column:
 
     An all-null or empty group gives null, like SQL ``SUM``.
     """
-    return F.sum(cents(c)).cast("double") / _HUNDRED
+    return F.sum(cents(c)).cast("double") / _hundred()
 
 
 def mean_of_cents(c: Column | str) -> Column:
     """Money mean: sum of cents / count of non-null values, rounded half away, in pesos."""
     k = cents(c)
-    return F.round(F.try_divide(F.sum(k).cast("double"), F.count(k).cast("double")), 0) / _HUNDRED
+    return F.round(F.try_divide(F.sum(k).cast("double"), F.count(k).cast("double")), 0) / _hundred()
 
 
 def safe_divide(num: Column | str, den: Column | str) -> Column:

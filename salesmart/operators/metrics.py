@@ -35,7 +35,11 @@ from salesmart.functions.expressions import (
     sum_of_cents,
 )
 
-_HUNDRED = F.lit(100.0)
+
+def _hundred() -> Column:
+    # A double literal, so money arithmetic stays in doubles rather than decimals.
+    return F.lit(100.0)
+
 
 DAILY_COLUMNS = (
     "order_date", "year", "month", "month_name", "day", "weekday_name", "day_type", "iso_week", "quarter",
@@ -121,7 +125,7 @@ def sales_monthly(daily: DataFrame, loaded_at) -> DataFrame:
         sum_of_cents("discount_total").alias("discount_total"),
         mean_of_cents("avg_discount_pct").alias("avg_discount_pct"),
         sales_days.alias("sales_days"),
-        (F.round(F.try_divide(F.sum(rev).cast("double"), sales_days.cast("double")), 0) / _HUNDRED)
+        (F.round(F.try_divide(F.sum(rev).cast("double"), sales_days.cast("double")), 0) / _hundred())
         .alias("avg_daily_revenue"),
     ).select(*MONTHLY_COLUMNS[:-1], _stamp(loaded_at))
 
@@ -133,7 +137,7 @@ def monthly_run_rate(daily: DataFrame) -> DataFrame:
     return daily.groupBy("year", "month").agg(
         sales_days.alias("sales_days"),
         sum_of_cents("revenue").alias("revenue"),
-        (F.round(F.try_divide(F.sum(rev).cast("double"), sales_days.cast("double")), 0) / _HUNDRED)
+        (F.round(F.try_divide(F.sum(rev).cast("double"), sales_days.cast("double")), 0) / _hundred())
         .alias("avg_daily_revenue"),
     )
 
@@ -193,7 +197,7 @@ def top_products_monthly(fact: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("rank") <= k)
         .select(
             "year", "month", F.col("rank").cast("int"), "product_code",
-            (F.col("_cents").cast("double") / _HUNDRED).alias("revenue"), "units",
+            (F.col("_cents").cast("double") / _hundred()).alias("revenue"), "units",
         )
     )
 
