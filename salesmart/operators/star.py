@@ -32,8 +32,11 @@ def _stamp(loaded_at) -> Column:
     return F.lit(loaded_at).cast("timestamp").alias("loaded_at")
 
 
-def silver_orders(bronze: DataFrame, loaded_at) -> DataFrame:
-    """Key, type, round (half away) and stamp every bronze header row."""
+def silver_orders(bronze: DataFrame, loaded_at, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Key, type, round (half away) and stamp every bronze header row.
+
+    ``keep`` names extra input columns (such as a lineage run date) to carry along.
+    """
     money = set(schemas.HEADER_MONEY_COLUMNS)
     cols = [surrogate_key("order_id").alias("order_key")]
     for name in schemas.STAGED_HEADER_COLUMNS[1:]:
@@ -45,10 +48,10 @@ def silver_orders(bronze: DataFrame, loaded_at) -> DataFrame:
             cols.append(round_half_away(name).alias(name))
         else:
             cols.append(F.col(name))
-    return bronze.select(*cols, _stamp(loaded_at))
+    return bronze.select(*cols, _stamp(loaded_at), *keep)
 
 
-def silver_items(bronze: DataFrame, loaded_at) -> DataFrame:
+def silver_items(bronze: DataFrame, loaded_at, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add line and parent keys, round (half away) and stamp every bronze line row."""
     money = set(schemas.LINE_MONEY_COLUMNS)
     cols = [
@@ -57,7 +60,7 @@ def silver_items(bronze: DataFrame, loaded_at) -> DataFrame:
     ]
     for name in schemas.STAGED_LINE_COLUMNS[1:]:
         cols.append(round_half_away(name).alias(name) if name in money else F.col(name))
-    return bronze.select(*cols, _stamp(loaded_at))
+    return bronze.select(*cols, _stamp(loaded_at), *keep)
 
 
 def dim_date(bronze_orders: DataFrame) -> DataFrame:
@@ -130,15 +133,21 @@ def lines_join_orders(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return lines.join(headers, "order_id", "inner")
 
 
-def fact_sales(silver_lines: DataFrame, silver_headers: DataFrame, loaded_at) -> DataFrame:
-    """Line-grain fact: every (silver line, silver header) pair with equal order_id."""
-    lines = silver_lines.select(
+def fact_sales(
+    silver_lines: DataFrame, silver_headers: DataFrame, loaded_at,
+    keep_lines: tuple[str, ...] = (), keep_headers: tuple[str, ...] = (),
+) -> DataFrame:
+    """Line-grain fact: every (silver line, silver header) pair with equal order_id.
+
+    ``keep_lines`` / ``keep_headers`` name extra columns of either side to carry along.
+    """
+    lines = silver_lines.select(*keep_lines,
         "order_id", F.col("item_key").alias("sale_key"), "item_id", "product_code", "category",
         "quantity", "unit_price", "discount_percentage", "discount_amount", "subtotal", "tax_amount",
         F.col("total").alias("line_total"),
     )
     headers = silver_headers.select(
-        "order_id", "order_key", "customer_id", "order_date", "order_timestamp", "status", "payment_method",
+        *keep_headers, "order_id", "order_key", "customer_id", "order_date", "order_timestamp", "status", "payment_method",
         F.col("shipping_province").alias("province"), F.col("shipping_city").alias("city"),
         "shipping_postal_code",
         F.col("total_amount").alias("order_total"), "shipping_cost",
@@ -152,6 +161,7 @@ def fact_sales(silver_lines: DataFrame, silver_headers: DataFrame, loaded_at) ->
         date_key("order_date").alias("date_key"),
         *[c for c in FACT_COLUMNS[6:-1]],
         _stamp(loaded_at),
+        *keep_lines, *keep_headers,
     )
 
 
