@@ -20,6 +20,7 @@ from salesmart.plans import ingest
 from salesmart.plans.warehouse import Warehouse, build_warehouse as build_all, full_refresh, load_times, table_plans
 from salesmart.sources import responses
 from salesmart.sources import tables as T
+from salesmart.streaming import incremental as streaming
 
 # ---------------------------------------------------------------- helpers
 
@@ -507,3 +508,25 @@ def catchup_missing_days(
     return ingest.catchup_missing_days(
         area, T.run_history(spark, tables_dir), T.order_batches(spark, tables_dir), log, start, end
     )
+
+
+# ------------------------------------------------------------- streaming
+
+
+def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the stored responses into a new staging area with a checkpoint; per-day counts."""
+    root = new_run_dir(spark, "incremental-ingest")
+    area = ingest.StagingArea(spark, root + "/staging")
+    store = streaming.ResponseStore(spark, root + "/responses")
+    source = streaming.exact_file_glob(T.table_path(tables_dir, "order_batches"))
+    streaming.incremental_ingest(spark, source, area, store, root + "/checkpoint")
+    return area.counts(ingest.all_run_dates(T.order_batches(spark, tables_dir)))
+
+
+def streaming_sales_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the stored responses into live daily sales figures with a checkpoint."""
+    root = new_run_dir(spark, "streaming-sales")
+    store = streaming.ResponseStore(spark, root + "/responses")
+    view = streaming.DailySalesView(spark, root + "/view")
+    source = streaming.exact_file_glob(T.table_path(tables_dir, "order_batches"))
+    return streaming.streaming_sales_daily(spark, source, store, view, root + "/checkpoint")
