@@ -514,6 +514,18 @@ n AS (SELECT run_date, sum(json_array_length(json_extract(o, '$.items'))) AS ite
 SELECT d.run_date, CAST(coalesce(h.orders, 0) AS BIGINT) AS orders, CAST(coalesce(n.items, 0) AS BIGINT) AS items
 FROM (SELECT DISTINCT run_date FROM order_batches) d LEFT JOIN h USING (run_date) LEFT JOIN n USING (run_date)"""
 
+STREAMING_SALES_DAILY = f"""
+WITH {EFFECTIVE_ORDERS_CTE},
+items AS (
+  SELECT CAST(json_extract_string(o, '$.order_date') AS DATE) AS order_date,
+    json_extract_string(o, '$.order_id') AS order_id, unnest(CAST(json_extract(o, '$.items') AS JSON[])) AS i
+  FROM kept)
+SELECT order_date, count(DISTINCT order_id) AS order_count,
+  CAST(sum(CAST(json_extract_string(i, '$.quantity') AS BIGINT)) AS BIGINT) AS units_sold,
+  CAST(sum(CAST(round(CAST(json_extract_string(i, '$.total') AS DOUBLE) * 100, 0) AS BIGINT)) AS DOUBLE) / 100
+    AS revenue
+FROM items GROUP BY order_date"""
+
 INGEST_ALL_STATUSES = DAILY_INGEST.replace(
     "\n    AND json_extract_string(o, '$.status') = 'delivered')", ")"
 )
@@ -582,6 +594,8 @@ REFERENCE_SQL = {
     "union_daily_batches": UNION_DAILY_BATCHES,
     "daily_ingest": DAILY_INGEST,
     "ingest_all_statuses": INGEST_ALL_STATUSES,
+    "incremental_ingest": DAILY_INGEST,
+    "streaming_sales_daily": STREAMING_SALES_DAILY,
 }
 
 # Jobs whose output also carries the run's load time, which the SQL leaves out.
