@@ -20,7 +20,7 @@ the latest ``fetched_at``, ties to the larger ``response_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart import schemas
@@ -49,115 +49,141 @@ def _is_integer(t: Column) -> Column:
     return t.isin("VOID", *_INTEGER_TYPES) | (t.startswith("DECIMAL(") & t.endswith(",0)"))
 
 
-def _object_keys(obj: Column) -> Column:
-    return F.map_keys(F.try_variant_get(obj, "$", "map<string,variant>"))
+def _items(order: Column) -> Column:
+    return F.try_variant_get(order, "$.items", "array<variant>")
 
 
-def _has_keys(obj: Column, keys: tuple[str, ...]) -> Column:
-    present = _object_keys(obj)
-    wanted = F.array(*[F.lit(k) for k in keys])
-    return F.coalesce(F.size(F.array_except(wanted, present)) == 0, F.lit(False))
+def _any(flags: list[Column]) -> Column:
+    out = flags[0]
+    for f in flags[1:]:
+        out = out | f
+    return out
 
 
-def _items(order: Column) -> Column:
-    return F.try_variant_get(order, "$.items", "array<variant>")
+def _item_flags(item: Column) -> Column:
+    """(missing, bad) for one item: one type lookup per field (null type = key absent)."""
+    types = {f: _value_type(item, f) for f in schemas.ITEM_FIELDS}
+    missing = _any([t.isNull() for t in types.values()])
+    item_id = types["item_id"]
+    bad = _any(
+        [~(_is_text(item_id) | _is_number(item_id))]
+        + [~_is_text(types[f]) for f in schemas.ITEM_TEXT_FIELDS]
+        + [~_is_number(types[f]) for f in ("quantity",) + schemas.ITEM_NUMBER_FIELDS]
+    )
+    return F.struct(missing.alias("missing"), bad.alias("bad"))
 
 
-def _order_types_ok(order: Column) -> Column:
-    checks = [_is_text(_value_type(order, f)) for f in schemas.HEADER_TEXT_FIELDS]
-    checks += [_is_number(_value_type(order, f)) for f in schemas.HEADER_NUMBER_FIELDS]
-    checks += [_is_integer(_value_type(order, f)) for f in schemas.HEADER_INTEGER_FIELDS]
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
-    return ok
-
-
-def _item_types_ok(item: Column) -> Column:
-    item_id = _value_type(item, "item_id")
-    checks = [_is_text(item_id) | _is_number(item_id)]
-    checks += [_is_text(_value_type(item, f)) for f in schemas.ITEM_TEXT_FIELDS]
-    checks += [_is_number(_value_type(item, "quantity"))]
-    checks += [_is_number(_value_type(item, f)) for f in schemas.ITEM_NUMBER_FIELDS]
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
-    return ok
-
-
-def rejection_reason(http_status: Column, payload: Column, orders: Column) -> Column:
-    """First failing check of a response, or null when it is valid."""
-    empty = F.array().cast("array<variant>")
-    missing_key = F.exists(
-        orders,
-        lambda o: ~_has_keys(o, schemas.ORDER_KEYS)
-        | F.exists(F.coalesce(_items(o), empty), lambda i: ~_has_keys(i, schemas.ITEM_KEYS)),
+def _order_flags(order: Column) -> Column:
+    """(missing, not_array, bad) for one order and its items, in one pass over its fields."""
+    types = {f: _value_type(order, f) for f in schemas.HEADER_FIELDS}
+    items_present = F.try_variant_get(order, "$.items", "variant").isNotNull()
+    items = _items(order)
+    item_flags = F.transform(F.coalesce(items, F.array().cast("array<variant>")), _item_flags)
+    missing = _any([t.isNull() for t in types.values()] + [~items_present]) | F.exists(
+        item_flags, lambda f: f["missing"]
     )
-    items_not_array = F.exists(orders, lambda o: _items(o).isNull())
-    bad_type = F.exists(
-        orders,
-        lambda o: ~_order_types_ok(o) | F.exists(_items(o), lambda i: ~_item_types_ok(i)),
+    bad = _any(
+        [~_is_text(types[f]) for f in schemas.HEADER_TEXT_FIELDS]
+        + [~_is_number(types[f]) for f in schemas.HEADER_NUMBER_FIELDS]
+        + [~_is_integer(types[f]) for f in schemas.HEADER_INTEGER_FIELDS]
+    ) | F.exists(item_flags, lambda f: f["bad"])
+    return F.struct(
+        F.coalesce(missing, F.lit(True)).alias("missing"),
+        items.isNull().alias("not_array"),
+        F.coalesce(bad, F.lit(True)).alias("bad"),
     )
+
+
+def order_flags(orders: Column) -> Column:
+    """Per-order check results of a parsed orders array."""
+    return F.transform(orders, _order_flags)
+
+
+def rejection_reason(http_status: Column, payload: Column, orders: Column, flags: Column) -> Column:
+    """First failing check of a response, or null when it is valid.
+
+    ``flags`` is ``order_flags(orders)``, computed once per response.
+    """
     return (
         F.when(F.coalesce(http_status != 200, F.lit(True)), F.lit("http_status"))
         .when(payload.isNull(), F.lit("malformed_json"))
         .when(orders.isNull(), F.lit("missing_orders"))
-        .when(missing_key, F.lit("missing_key"))
-        .when(items_not_array, F.lit("items_not_array"))
-        .when(bad_type, F.lit("bad_type"))
+        .when(F.exists(flags, lambda f: f["missing"]), F.lit("missing_key"))
+        .when(F.exists(flags, lambda f: f["not_array"]), F.lit("items_not_array"))
+        .when(F.exists(flags, lambda f: f["bad"]), F.lit("bad_type"))
     )
 
 
-def distinct_responses(batches: DataFrame) -> DataFrame:
-    """One row per response_id; stored copies are equal rows, so any copy will do.
+def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are evaluated exactly once per row.
 
-    The deduplicating aggregate combines copies inside each map task before
-    the shuffle, so a response stored many times moves across the network
-    at most once per task.
+    The columns come out of a one-element ``inline`` (a lateral view).  A
+    filter above it can only refer to them as attributes, so Catalyst cannot
+    copy the expressions into pushed-down filter conditions - which would
+    otherwise parse a body once per check that refers to it.
     """
-    return batches.dropDuplicates(["response_id"])
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
 def checked_responses(batches: DataFrame) -> DataFrame:
-    """Distinct responses with the parsed ``orders`` array and a ``reason`` (null when valid)."""
-    payload = F.try_parse_json(F.col("body"))
-    return (
-        distinct_responses(batches)
-        .withColumn("_payload", payload)
-        .withColumn("orders", F.try_variant_get(F.col("_payload"), "$.orders", "array<variant>"))
-        .withColumn("reason", rejection_reason(F.col("http_status"), F.col("_payload"), F.col("orders")))
-        .drop("_payload")
+    """Every stored row with its parsed ``orders`` array and a ``reason`` (null when valid).
+
+    Row-local: parsing and checking run in the scan stage with no shuffle.
+    """
+    parsed = _computed_once(batches, _payload=F.try_parse_json(F.col("body")))
+    parsed = _computed_once(
+        parsed, orders=F.try_variant_get(F.col("_payload"), "$.orders", "array<variant>")
+    )
+    parsed = _computed_once(parsed, _flags=order_flags(F.col("orders")))
+    checked = _computed_once(
+        parsed, reason=rejection_reason(F.col("http_status"), F.col("_payload"), F.col("orders"), F.col("_flags"))
     )
+    return checked.drop("_payload", "_flags", "body")
+
+
+def distinct_responses(checked: DataFrame) -> DataFrame:
+    """One row per response_id; stored copies are equal rows, so any copy will do.
+
+    The deduplicating aggregate combines copies inside each map task before
+    the shuffle, so a response stored many times moves across the network
+    at most once per task.
+    """
+    return checked.dropDuplicates(["response_id"])
 
 
 def valid_responses(batches: DataFrame) -> DataFrame:
     """Distinct valid responses with their parsed ``orders`` array."""
-    return checked_responses(batches).where(F.col("reason").isNull()).drop("reason", "body")
+    valid = checked_responses(batches).where(F.col("reason").isNull()).drop("reason")
+    return distinct_responses(valid)
 
 
 def rejected_responses(batches: DataFrame) -> DataFrame:
     """Every distinct response the strict parser rejects, with the first reason that applies."""
-    return (
+    rejected = (
         checked_responses(batches)
         .where(F.col("reason").isNotNull())
         .select("response_id", "source", "run_date", "fetched_at", "http_status", "reason")
     )
+    return distinct_responses(rejected)
 
 
 def effective_responses(batches: DataFrame) -> DataFrame:
     """The valid response with the latest fetched_at (ties: larger id) per (source, run_date).
 
-    The choice is made on four small columns with map-side partial
-    aggregation; the chosen ids then filter the parsed responses by a
-    semi join, so response bodies are never sorted or windowed.
+    ``row_number() = 1`` lets Spark keep only each task's best response per
+    (source, run_date) before the shuffle, so neither stored copies nor a
+    source-day with very many reruns ever lands whole in one task, and no
+    separate deduplication pass is needed.
     """
-    valid = valid_responses(batches)
-    latest = (
-        valid.groupBy("source", "run_date")
-        .agg(F.max(F.struct("fetched_at", "response_id")).alias("_latest"))
-        .select(F.col("_latest.response_id").alias("response_id"))
+    w = Window.partitionBy("source", "run_date").orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
+    return (
+        checked_responses(batches)
+        .where(F.col("reason").isNull())
+        .drop("reason")
+        .withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
     )
-    return valid.join(latest, "response_id", "left_semi")
 
 
 def response_orders(responses: DataFrame) -> DataFrame:
