@@ -58,9 +58,11 @@ def delivered_orders(headers: DataFrame) -> DataFrame:
 def delivered_items(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Lines whose order has a delivered header staged in the same run.
 
-    A left semi join keeps each line once however many headers match.
+    A left semi join keeps each line once however many headers match; the
+    header keys are deduplicated first (combined map-side), so an order
+    staged many times ships one key per task.
     """
-    kept = delivered_orders(headers).select("run_date", "order_id")
+    kept = delivered_orders(headers).select("run_date", "order_id").distinct()
     return lines.join(kept, ["run_date", "order_id"], "left_semi")
 
 

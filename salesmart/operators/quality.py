@@ -87,8 +87,12 @@ def dimension_key_conflicts(dim_customer: DataFrame, dim_product: DataFrame) ->
 
 
 def orphan_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Staged lines whose order id appears in no staged header on any run date."""
-    return lines.join(headers.select("order_id"), "order_id", "left_anti").select(
+    """Staged lines whose order id appears in no staged header on any run date.
+
+    Header ids are deduplicated first (combined map-side) so repeated
+    headers never pile up on one task of the anti join.
+    """
+    return lines.join(headers.select("order_id").distinct(), "order_id", "left_anti").select(
         "run_date", "order_id", "item_id", "product_code", "total"
     )
 
