@@ -232,3 +232,49 @@ def approx_monthly_customers(fact: DataFrame) -> DataFrame:
         daily.groupBy(F.year(d).cast("bigint").alias("year"), F.month(d).cast("bigint").alias("month"))
         .agg(F.hll_sketch_estimate(F.hll_union_agg("customers_sketch")).alias("customers_est"))
     )
+
+
+def _item_sum(items: Column, field: str, spark_type: str, value) -> Column:
+    """Sum of ``value(item.field)`` over an order's items, null when no item has a value.
+
+    Row-local (a higher-order fold), so per-order line sums need no explode
+    and no shuffle; summing these per-order partials again gives the SQL
+    ``SUM`` over all lines.
+    """
+    values = F.filter(
+        F.transform(items, lambda i: value(F.variant_get(i, f"$.{field}", spark_type))), lambda v: v.isNotNull()
+    )
+    return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, v: acc + v))
+
+
+def sales_by_source(orders: DataFrame) -> DataFrame:
+    """Per (source, run_date): what each order service reported for that day.
+
+    ``orders`` holds one row per order of the effective response of each
+    (source, run_date) with its raw ``order`` value.  Counted are all
+    orders, the delivered ones, and over delivered orders their lines,
+    units, line revenue and order totals (money as exact cent sums).
+    Aggregation is a single grouping on (source, run_date) with map-side
+    combining, so a service or day holding most orders is pre-summed in
+    every map task.
+    """
+    o = F.col("order")
+    items = F.variant_get(o, "$.items", "array<variant>")
+    delivered = F.variant_get(o, "$.status", "string") == F.lit("delivered")
+    per_order = orders.select(
+        "source", "run_date",
+        F.coalesce(delivered, F.lit(False)).alias("_delivered"),
+        cents(F.variant_get(o, "$.total_amount", "double")).alias("_order_cents"),
+        F.size(items).cast("bigint").alias("_lines"),
+        _item_sum(items, "quantity", "bigint", lambda v: v).alias("_units"),
+        _item_sum(items, "total", "double", cents).alias("_line_cents"),
+    )
+    kept = F.col("_delivered")
+    return per_order.groupBy("source", "run_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.count(F.when(kept, F.lit(1))).cast("bigint").alias("delivered_orders"),
+        F.coalesce(F.sum(F.when(kept, F.col("_lines"))), F.lit(0)).cast("bigint").alias("delivered_lines"),
+        F.sum(F.when(kept, F.col("_units"))).cast("bigint").alias("units_sold"),
+        (F.sum(F.when(kept, F.col("_line_cents"))).cast("double") / _hundred()).alias("revenue"),
+        (F.sum(F.when(kept, F.col("_order_cents"))).cast("double") / _hundred()).alias("order_total"),
+    )

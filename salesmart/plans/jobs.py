@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.config import new_run_dir, run_start_time
 from salesmart.functions import expressions as X
-from salesmart.operators import metrics, orders, quality, star
+from salesmart.operators import metrics, orders, quality, reruns, star
 from salesmart.plans import ingest
 from salesmart.plans.warehouse import Warehouse, build_warehouse as build_all, full_refresh, load_times, table_plans
 from salesmart.sources import responses
@@ -351,6 +351,22 @@ def quality_report(spark: SparkSession, tables_dir: str, enabled: bool = True) -
 # ------------------------------------------------------ stored responses
 
 
+def payload_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strict decode of every stored response: one row per order of each valid response.
+
+    Copies of a response count once; a rejected response gives no rows (see
+    ``quarantine_invalid_responses``).  Besides the position, the order id,
+    status and number of items are read from the parsed order.
+    """
+    o = F.col("order")
+    return _valid_orders(spark, tables_dir).select(
+        "response_id", "source", "run_date", "fetched_at", "order_pos",
+        F.variant_get(o, "$.order_id", "string").alias("order_id"),
+        F.variant_get(o, "$.status", "string").alias("status"),
+        F.size(F.variant_get(o, "$.items", "array<variant>")).cast("bigint").alias("item_count"),
+    )
+
+
 def order_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 17 header fields of every order of every valid response."""
     return responses.order_headers(_valid_orders(spark, tables_dir))
@@ -436,6 +452,17 @@ def fetch_day_responses(
     )
 
 
+def sales_daily_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order service and run day, what its effective response reports: orders and delivered sales."""
+    effective = responses.effective_responses(T.order_batches(spark, tables_dir))
+    return metrics.sales_by_source(responses.response_orders(effective))
+
+
+def effective_response_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (source, run_date) fetched more than once: orders a rerun added, dropped or changed in status."""
+    return reruns.response_changes(T.order_batches(spark, tables_dir))
+
+
 def quarantine_invalid_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected response with its first reason, written to a quarantine table."""
     wh = Warehouse.fresh(spark, "quarantine")

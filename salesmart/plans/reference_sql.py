@@ -530,8 +530,75 @@ INGEST_ALL_STATUSES = DAILY_INGEST.replace(
     "\n    AND json_extract_string(o, '$.status') = 'delivered')", ")"
 )
 
+PAYLOAD_PARSE = f"""
+WITH {VALID_ORDERS_CTE}
+SELECT response_id, source, run_date, fetched_at, order_pos, json_extract_string(o, '$.order_id') AS order_id,
+  json_extract_string(o, '$.status') AS status,
+  CAST(json_array_length(json_extract(o, '$.items')) AS BIGINT) AS item_count
+FROM orders"""
+
+SALES_DAILY_BY_SOURCE = f"""
+WITH {EFFECTIVE_ORDERS_CTE},
+eff AS (
+  SELECT source, run_date, json_extract_string(o, '$.status') = 'delivered' AS delivered,
+    CAST(json_extract_string(o, '$.total_amount') AS DOUBLE) AS total_amount,
+    CAST(json_extract(o, '$.items') AS JSON[]) AS arr
+  FROM orders WHERE response_id IN (SELECT response_id FROM effective)),
+days AS (
+  SELECT source, run_date, count(*) AS orders, count(*) FILTER (WHERE delivered) AS delivered_orders,
+    sum(len(arr)) FILTER (WHERE delivered) AS delivered_lines,
+    sum({_cents('total_amount')}) FILTER (WHERE delivered) AS order_cents
+  FROM eff GROUP BY source, run_date),
+lines AS (
+  SELECT source, run_date, sum(CAST(json_extract_string(i, '$.quantity') AS BIGINT)) AS units,
+    sum({_cents("CAST(json_extract_string(i, '$.total') AS DOUBLE)")}) AS line_cents
+  FROM (SELECT source, run_date, unnest(arr) AS i FROM eff WHERE delivered) GROUP BY source, run_date)
+SELECT d.source, d.run_date, CAST(d.orders AS BIGINT) AS orders, CAST(d.delivered_orders AS BIGINT) AS delivered_orders,
+  CAST(coalesce(d.delivered_lines, 0) AS BIGINT) AS delivered_lines, CAST(l.units AS BIGINT) AS units_sold,
+  CAST(l.line_cents AS DOUBLE) / 100 AS revenue, CAST(d.order_cents AS DOUBLE) / 100 AS order_total
+FROM days d LEFT JOIN lines l USING (source, run_date)"""
+
+EFFECTIVE_RESPONSE_CHANGES = f"""
+WITH {VALID_ORDERS_CTE},
+ranked AS (
+  SELECT response_id, source, run_date,
+    row_number() OVER (PARTITION BY source, run_date ORDER BY fetched_at DESC, response_id DESC) AS rk
+  FROM valid),
+pairs AS (
+  SELECT source, run_date, max(response_id) FILTER (WHERE rk = 1) AS effective_response_id,
+    max(response_id) FILTER (WHERE rk = 2) AS previous_response_id
+  FROM ranked GROUP BY source, run_date HAVING count(*) >= 2),
+firsts AS (
+  SELECT DISTINCT ON (r.source, r.run_date, r.rk, json_extract_string(o.o, '$.order_id'))
+    r.source, r.run_date, r.rk, json_extract_string(o.o, '$.order_id') AS order_id,
+    json_extract_string(o.o, '$.status') AS status, true AS present
+  FROM orders o JOIN ranked r USING (response_id) WHERE r.rk <= 2
+  ORDER BY r.source, r.run_date, r.rk, json_extract_string(o.o, '$.order_id'), o.order_pos),
+per_order AS (
+  SELECT coalesce(n.source, p.source) AS source, coalesce(n.run_date, p.run_date) AS run_date,
+    n.present AS in_new, p.present AS in_old, n.status AS new_status, p.status AS old_status
+  FROM (SELECT * FROM firsts WHERE rk = 1) n
+  FULL OUTER JOIN (SELECT * FROM firsts WHERE rk = 2) p
+    ON n.source = p.source AND n.run_date = p.run_date AND n.order_id IS NOT DISTINCT FROM p.order_id),
+counts AS (
+  SELECT source, run_date, count(in_old) AS previous_orders, count(in_new) AS effective_orders,
+    count(*) FILTER (WHERE in_new AND in_old IS NULL) AS orders_added,
+    count(*) FILTER (WHERE in_old AND in_new IS NULL) AS orders_dropped,
+    count(*) FILTER (WHERE in_new AND in_old AND new_status IS DISTINCT FROM old_status) AS status_changes
+  FROM per_order GROUP BY source, run_date)
+SELECT p.source, p.run_date, p.previous_response_id, p.effective_response_id,
+  CAST(coalesce(c.previous_orders, 0) AS BIGINT) AS previous_orders,
+  CAST(coalesce(c.effective_orders, 0) AS BIGINT) AS effective_orders,
+  CAST(coalesce(c.orders_added, 0) AS BIGINT) AS orders_added,
+  CAST(coalesce(c.orders_dropped, 0) AS BIGINT) AS orders_dropped,
+  CAST(coalesce(c.status_changes, 0) AS BIGINT) AS status_changes
+FROM pairs p LEFT JOIN counts c USING (source, run_date)"""
+
 # Every named job with a reference query, by job name.
 REFERENCE_SQL = {
+    "payload_parse": PAYLOAD_PARSE,
+    "sales_daily_by_source": SALES_DAILY_BY_SOURCE,
+    "effective_response_changes": EFFECTIVE_RESPONSE_CHANGES,
     "bronze_orders": BRONZE_ORDERS,
     "bronze_items": BRONZE_ITEMS,
     "silver_orders": SILVER_ORDERS,
