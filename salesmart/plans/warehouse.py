@@ -3,6 +3,9 @@
 ``build_warehouse`` writes the tables in dependency order, and each step
 reads back the table saved before it instead of recomputing its plan, so
 lineage stays short and a lost executor only repeats the current step.
+Tables of one dependency level are saved as concurrent Spark jobs, so the
+small dimension jobs share the cluster with the fact instead of waiting
+for it.
 
 Tables are ordinary catalog tables of Parquet files in a target database;
 saving replaces a table's earlier contents, so reruns never append.
@@ -12,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +30,15 @@ WAREHOUSE_TABLES = (
     "dim_customer", "dim_product", "dim_location", "fact_sales", "sales_daily", "sales_monthly",
 )
 
+# The same tables by dependency level: each table reads only tables of earlier levels.
+BUILD_LEVELS = (
+    ("bronze_orders", "bronze_items"),
+    ("silver_orders", "silver_items", "dim_date"),
+    ("fact_sales", "dim_customer", "dim_product", "dim_location"),
+    ("sales_daily",),
+    ("sales_monthly",),
+)
+
 # The eight tables that carry the load time of the run that built them.
 STAMPED_TABLES = (
     "silver_orders", "silver_items", "dim_customer", "dim_product", "dim_location",
@@ -113,8 +126,12 @@ def build_warehouse(warehouse: Warehouse, headers: DataFrame, lines: DataFrame,
     loaded_at = loaded_at if loaded_at is not None else run_start_time()
     saved: dict[str, DataFrame] = {}
     plans = table_plans(headers, lines, loaded_at, read=lambda name: saved[name])
-    for name in WAREHOUSE_TABLES:
-        saved[name] = warehouse.save(plans[name](), name)
+    with ThreadPoolExecutor(max_workers=max(len(level) for level in BUILD_LEVELS)) as pool:
+        for level in BUILD_LEVELS:
+            # Plans are made on this thread; only the writes run concurrently.
+            pending = {name: pool.submit(warehouse.save, plans[name](), name) for name in level}
+            for name, job in pending.items():
+                saved[name] = job.result()
     return warehouse.row_counts(list(WAREHOUSE_TABLES))
 
 

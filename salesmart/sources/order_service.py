@@ -11,6 +11,7 @@ Options:
 
 ``sources``      comma-separated base URLs (default: the ``API_BASE_URL`` environment variable)
 ``start``/``end`` inclusive run dates, ``yyyy-MM-dd``
+``dates``        comma-separated run dates instead of a range (e.g. the days a catch-up needs)
 ``limit``        orders requested per day (default 20)
 ``timeout``      seconds per request (default 30)
 ``retries``      extra attempts on a network error (default 1)
@@ -61,18 +62,19 @@ class OrderServiceReader(DataSourceReader):
         self.sources = [s.strip().rstrip("/") for s in sources.split(",") if s.strip()]
         if not self.sources:
             raise ValueError("no order service: set the 'sources' option or API_BASE_URL")
-        self.start = dt.date.fromisoformat(options["start"])
-        self.end = dt.date.fromisoformat(options.get("end") or options["start"])
+        if options.get("dates"):
+            self.days = sorted({dt.date.fromisoformat(d.strip()) for d in options["dates"].split(",") if d.strip()})
+        else:
+            start = dt.date.fromisoformat(options["start"])
+            end = dt.date.fromisoformat(options.get("end") or options["start"])
+            self.days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
         self.limit = int(options.get("limit", DEFAULT_LIMIT))
         self.timeout = float(options.get("timeout", DEFAULT_TIMEOUT))
         self.retries = int(options.get("retries", 1))
         self.url = options.get("url", DEFAULT_URL)
 
     def partitions(self):
-        days = (self.end - self.start).days + 1
-        return [
-            DayRequest(source, self.start + dt.timedelta(days=i)) for source in self.sources for i in range(days)
-        ]
+        return [DayRequest(source, day) for source in self.sources for day in self.days]
 
     def read(self, partition: DayRequest):
         import urllib.error

@@ -41,3 +41,20 @@ def test_fetches_each_day_in_parallel_and_parses_strictly(spark):
     }
     orders = responses.response_orders(responses.effective_responses(rows)).count()
     assert orders == 5
+
+
+def test_fetches_only_the_listed_days(spark):
+    root = tempfile.mkdtemp(prefix="run-service-")
+    for day in ("2025-11-15", "2025-11-18"):
+        with open(os.path.join(root, f"{day}.json"), "w") as f:
+            json.dump({"orders": []}, f)
+    spark.dataSource.register(OrderServiceSource)
+    fetched = (
+        spark.read.format("order_service")
+        .option("sources", "file://" + root)
+        .option("url", "{base}/{date}.json")
+        .option("dates", "2025-11-18, 2025-11-15")
+        .load()
+    )
+    got = sorted((r["run_date"], r["http_status"]) for r in fetched.collect())
+    assert got == [(dt.date(2025, 11, 15), 200), (dt.date(2025, 11, 18), 200)]
