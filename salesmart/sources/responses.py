@@ -125,12 +125,27 @@ def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
+def spread_bodies(batches: DataFrame) -> DataFrame:
+    """Spread stored responses over all cores when they were read in fewer splits than that.
+
+    Checking a body costs far more than moving it, and a handful of large
+    bodies in one file would otherwise be checked by one task.  A large
+    input is already read in many splits and is left as it is, so no
+    shuffle is added at scale.
+    """
+    cores = batches.sparkSession.sparkContext.defaultParallelism
+    if batches.rdd.getNumPartitions() < cores:
+        return batches.repartition(cores)
+    return batches
+
+
 def checked_responses(batches: DataFrame) -> DataFrame:
     """Every stored row with its parsed ``orders`` array and a ``reason`` (null when valid).
 
-    Row-local: parsing and checking run in the scan stage with no shuffle.
+    Row-local: parsing and checking need no shuffle; they run in the scan
+    stage, or after ``spread_bodies`` when the input has very few splits.
     """
-    parsed = _computed_once(batches, _payload=F.try_parse_json(F.col("body")))
+    parsed = _computed_once(spread_bodies(batches), _payload=F.try_parse_json(F.col("body")))
     parsed = _computed_once(
         parsed, orders=F.try_variant_get(F.col("_payload"), "$.orders", "array<variant>")
     )
