@@ -60,39 +60,68 @@ def _any(flags: list[Column]) -> Column:
     return out
 
 
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once.
+
+    Catalyst does not share repeated subexpressions inside lambda functions,
+    so a value that a lambda body uses several times is bound to a lambda
+    variable by a one-element ``transform`` instead.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _types(obj: Column, fields: tuple[str, ...]) -> Column:
+    """Struct of the variant type names of ``obj``'s fields, each looked up once."""
+    return F.struct(*[_value_type(obj, f).alias(f) for f in fields])
+
+
 def _item_flags(item: Column) -> Column:
     """(missing, bad) for one item: one type lookup per field (null type = key absent)."""
-    types = {f: _value_type(item, f) for f in schemas.ITEM_FIELDS}
-    missing = _any([t.isNull() for t in types.values()])
-    item_id = types["item_id"]
-    bad = _any(
-        [~(_is_text(item_id) | _is_number(item_id))]
-        + [~_is_text(types[f]) for f in schemas.ITEM_TEXT_FIELDS]
-        + [~_is_number(types[f]) for f in ("quantity",) + schemas.ITEM_NUMBER_FIELDS]
-    )
-    return F.struct(missing.alias("missing"), bad.alias("bad"))
+
+    def flags(t: Column) -> Column:
+        missing = _any([t[f].isNull() for f in schemas.ITEM_FIELDS])
+        item_id = t["item_id"]
+        bad = _any(
+            [~(_is_text(item_id) | _is_number(item_id))]
+            + [~_is_text(t[f]) for f in schemas.ITEM_TEXT_FIELDS]
+            + [~_is_number(t[f]) for f in ("quantity",) + schemas.ITEM_NUMBER_FIELDS]
+        )
+        return F.struct(missing.alias("missing"), bad.alias("bad"))
+
+    return _let(_types(item, schemas.ITEM_FIELDS), flags)
 
 
 def _order_flags(order: Column) -> Column:
     """(missing, not_array, bad) for one order and its items, in one pass over its fields."""
-    types = {f: _value_type(order, f) for f in schemas.HEADER_FIELDS}
-    items_present = F.try_variant_get(order, "$.items", "variant").isNotNull()
-    items = _items(order)
-    item_flags = F.transform(F.coalesce(items, F.array().cast("array<variant>")), _item_flags)
-    missing = _any([t.isNull() for t in types.values()] + [~items_present]) | F.exists(
-        item_flags, lambda f: f["missing"]
-    )
-    bad = _any(
-        [~_is_text(types[f]) for f in schemas.HEADER_TEXT_FIELDS]
-        + [~_is_number(types[f]) for f in schemas.HEADER_NUMBER_FIELDS]
-        + [~_is_integer(types[f]) for f in schemas.HEADER_INTEGER_FIELDS]
-    ) | F.exists(item_flags, lambda f: f["bad"])
-    return F.struct(
-        F.coalesce(missing, F.lit(True)).alias("missing"),
-        items.isNull().alias("not_array"),
-        F.coalesce(bad, F.lit(True)).alias("bad"),
+    bound = F.struct(
+        _types(order, schemas.HEADER_FIELDS).alias("types"),
+        F.try_variant_get(order, "$.items", "variant").isNotNull().alias("items_present"),
+        _items(order).alias("items"),
     )
 
+    def flags(b: Column) -> Column:
+        t, items = b["types"], b["items"]
+        item_flags = F.transform(F.coalesce(items, F.array().cast("array<variant>")), _item_flags)
+
+        def combine(per_item: Column) -> Column:
+            missing = _any([t[f].isNull() for f in schemas.HEADER_FIELDS] + [~b["items_present"]]) | F.exists(
+                per_item, lambda f: f["missing"]
+            )
+            bad = _any(
+                [~_is_text(t[f]) for f in schemas.HEADER_TEXT_FIELDS]
+                + [~_is_number(t[f]) for f in schemas.HEADER_NUMBER_FIELDS]
+                + [~_is_integer(t[f]) for f in schemas.HEADER_INTEGER_FIELDS]
+            ) | F.exists(per_item, lambda f: f["bad"])
+            return F.struct(
+                F.coalesce(missing, F.lit(True)).alias("missing"),
+                items.isNull().alias("not_array"),
+                F.coalesce(bad, F.lit(True)).alias("bad"),
+            )
+
+        return _let(item_flags, combine)
+
+    return _let(bound, flags)
+
 
 def order_flags(orders: Column) -> Column:
     """Per-order check results of a parsed orders array."""
