@@ -420,11 +420,13 @@ _AVG_ITEM_PRICE = "round_even(CASE WHEN items_count <> 0 THEN total_amount / ite
 
 ORDER_HEADERS = f"WITH {ORDER_HEADERS_CTE} SELECT * FROM headers"
 
-ORDER_LINES = f"""
+def _order_lines(order_filter: str = "TRUE") -> str:
+    """Lines of the orders of valid responses that pass ``order_filter``."""
+    return f"""
 WITH {VALID_ORDERS_CTE},
 items AS (
   SELECT response_id, run_date, order_pos, json_extract_string(o, '$.order_id') AS order_id,
-    CAST(json_extract(o, '$.items') AS JSON[]) AS arr FROM orders),
+    CAST(json_extract(o, '$.items') AS JSON[]) AS arr FROM orders WHERE {order_filter}),
 exploded AS (
   SELECT response_id, run_date, order_pos, order_id, CAST(pos AS INTEGER) AS item_pos, arr[pos] AS i
   FROM (SELECT *, unnest(generate_series(1, len(arr))) AS pos FROM items))
@@ -440,6 +442,10 @@ SELECT response_id, run_date, order_pos, item_pos, order_id,
   CAST(json_extract_string(i, '$.total') AS DOUBLE) AS total
 FROM exploded"""
 
+
+ORDER_LINES = _order_lines()
+PROCESS_ORDERS_LINES = _order_lines("json_extract_string(o, '$.status') = 'delivered'")
+
 DISCOUNT_PCT = f"""
 WITH {ORDER_HEADERS_CTE}
 SELECT response_id, run_date, order_pos, order_id, {_DISCOUNT_PCT} AS discount_pct FROM headers"""
@@ -594,8 +600,21 @@ SELECT p.source, p.run_date, p.previous_response_id, p.effective_response_id,
   CAST(coalesce(c.status_changes, 0) AS BIGINT) AS status_changes
 FROM pairs p LEFT JOIN counts c USING (source, run_date)"""
 
+CATCHUP_MISSING_DAYS = f"""
+WITH {EFFECTIVE_ORDERS_CTE},
+todo AS (
+  SELECT CAST(d AS DATE) AS run_date
+  FROM generate_series(DATE '2025-10-01', (SELECT max(logical_date) FROM run_history), INTERVAL 1 DAY) t(d)
+  WHERE NOT EXISTS (SELECT 1 FROM run_history r WHERE r.logical_date = CAST(t.d AS DATE) AND r.state = 'success')),
+h AS (SELECT run_date, count(*) AS orders FROM kept GROUP BY run_date),
+n AS (SELECT run_date, sum(json_array_length(json_extract(o, '$.items'))) AS items FROM kept GROUP BY run_date)
+SELECT todo.run_date, CAST(coalesce(h.orders, 0) AS BIGINT) AS orders, CAST(coalesce(n.items, 0) AS BIGINT) AS items
+FROM todo LEFT JOIN h USING (run_date) LEFT JOIN n USING (run_date)"""
+
 # Every named job with a reference query, by job name.
 REFERENCE_SQL = {
+    "process_orders_lines": PROCESS_ORDERS_LINES,
+    "catchup_missing_days": CATCHUP_MISSING_DAYS,
     "payload_parse": PAYLOAD_PARSE,
     "sales_daily_by_source": SALES_DAILY_BY_SOURCE,
     "effective_response_changes": EFFECTIVE_RESPONSE_CHANGES,
