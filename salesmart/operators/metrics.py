@@ -34,6 +34,7 @@ from salesmart.functions.expressions import (
     province_region,
     sum_of_cents,
 )
+from salesmart.operators.orders import DELIVERED
 
 
 def _hundred() -> Column:
@@ -260,7 +261,7 @@ def sales_by_source(orders: DataFrame) -> DataFrame:
     """
     o = F.col("order")
     items = F.variant_get(o, "$.items", "array<variant>")
-    delivered = F.variant_get(o, "$.status", "string") == F.lit("delivered")
+    delivered = F.variant_get(o, "$.status", "string") == F.lit(DELIVERED)
     per_order = orders.select(
         "source", "run_date",
         F.coalesce(delivered, F.lit(False)).alias("_delivered"),
