@@ -21,6 +21,13 @@ Usage::
 
     spark.dataSource.register(OrderServiceSource)
     spark.read.format("order_service").option("start", "2025-11-10").option("end", "2025-11-20").load()
+
+As a stream (``spark.readStream.format("order_service")``), the offset is
+the last run day fetched: each micro-batch fetches the days after it up to
+the latest finished day (yesterday in UTC, or ``end`` when given).  With a
+checkpoint, a restarted query fetches exactly the days it has not fetched,
+and ``trigger(availableNow=True)`` catches up on missed days and stops -
+the daily schedule with catch-up, as a Spark query.
 """
 
 from __future__ import annotations
@@ -28,7 +35,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 DEFAULT_URL = "{base}/orders?fecha={date}&limit={limit}"
 DEFAULT_LIMIT = 20
@@ -55,28 +62,28 @@ class OrderServiceSource(DataSource):
     def reader(self, schema) -> "OrderServiceReader":
         return OrderServiceReader(self.options)
 
+    def streamReader(self, schema) -> "OrderServiceStreamReader":
+        return OrderServiceStreamReader(self.options)
+
+
+def _sources(options) -> list[str]:
+    sources = options.get("sources") or os.environ.get("API_BASE_URL", "")
+    found = [s.strip().rstrip("/") for s in sources.split(",") if s.strip()]
+    if not found:
+        raise ValueError("no order service: set the 'sources' option or API_BASE_URL")
+    return found
+
+
+class _Fetcher:
+    """Request settings and the fetch of one day, shared by the batch and stream readers."""
 
-class OrderServiceReader(DataSourceReader):
     def __init__(self, options):
-        sources = options.get("sources") or os.environ.get("API_BASE_URL", "")
-        self.sources = [s.strip().rstrip("/") for s in sources.split(",") if s.strip()]
-        if not self.sources:
-            raise ValueError("no order service: set the 'sources' option or API_BASE_URL")
-        if options.get("dates"):
-            self.days = sorted({dt.date.fromisoformat(d.strip()) for d in options["dates"].split(",") if d.strip()})
-        else:
-            start = dt.date.fromisoformat(options["start"])
-            end = dt.date.fromisoformat(options.get("end") or options["start"])
-            self.days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
         self.limit = int(options.get("limit", DEFAULT_LIMIT))
         self.timeout = float(options.get("timeout", DEFAULT_TIMEOUT))
         self.retries = int(options.get("retries", 1))
         self.url = options.get("url", DEFAULT_URL)
 
-    def partitions(self):
-        return [DayRequest(source, day) for source in self.sources for day in self.days]
-
-    def read(self, partition: DayRequest):
+    def fetch(self, partition: DayRequest):
         import urllib.error
         import urllib.request
 
@@ -95,3 +102,51 @@ class OrderServiceReader(DataSourceReader):
                     raise
         fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         yield (partition.source, partition.day, fetched_at, int(status), body)
+
+
+class OrderServiceReader(DataSourceReader):
+    def __init__(self, options):
+        self.sources = _sources(options)
+        self.fetcher = _Fetcher(options)
+        if options.get("dates"):
+            self.days = sorted({dt.date.fromisoformat(d.strip()) for d in options["dates"].split(",") if d.strip()})
+        else:
+            start = dt.date.fromisoformat(options["start"])
+            end = dt.date.fromisoformat(options.get("end") or options["start"])
+            self.days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+
+    def partitions(self):
+        return [DayRequest(source, day) for source in self.sources for day in self.days]
+
+    def read(self, partition: DayRequest):
+        return self.fetcher.fetch(partition)
+
+
+class OrderServiceStreamReader(DataSourceStreamReader):
+    """Run days as offsets: ``{"day": last fetched day}``; days are fetched in order, each once."""
+
+    def __init__(self, options):
+        self.sources = _sources(options)
+        self.fetcher = _Fetcher(options)
+        self.start = dt.date.fromisoformat(options["start"])
+        self.end = dt.date.fromisoformat(options["end"]) if options.get("end") else None
+
+    def initialOffset(self) -> dict:
+        return {"day": (self.start - dt.timedelta(days=1)).isoformat()}
+
+    def latestOffset(self) -> dict:
+        finished = dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
+        last = min(self.end, finished) if self.end else finished
+        return {"day": max(last, self.start - dt.timedelta(days=1)).isoformat()}
+
+    def partitions(self, start: dict, end: dict):
+        first = dt.date.fromisoformat(start["day"]) + dt.timedelta(days=1)
+        last = dt.date.fromisoformat(end["day"])
+        days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+        return [DayRequest(source, day) for source in self.sources for day in days]
+
+    def read(self, partition: DayRequest):
+        return self.fetcher.fetch(partition)
+
+    def commit(self, end: dict) -> None:
+        """Nothing to release: fetched days are remembered by the query's checkpoint."""

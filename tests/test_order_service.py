@@ -58,3 +58,67 @@ def test_fetches_only_the_listed_days(spark):
     )
     got = sorted((r["run_date"], r["http_status"]) for r in fetched.collect())
     assert got == [(dt.date(2025, 11, 15), 200), (dt.date(2025, 11, 18), 200)]
+
+
+def test_stream_fetches_each_day_once_across_restarts(spark):
+    from salesmart.config import new_run_dir
+
+    root = tempfile.mkdtemp(prefix="run-service-")
+    for day, orders in fx.worked_orders().items():
+        with open(os.path.join(root, f"{day}.json"), "w") as f:
+            json.dump({"orders": orders}, f)
+    with open(os.path.join(root, "2025-11-16.json"), "w") as f:
+        json.dump({"orders": []}, f)
+    spark.dataSource.register(OrderServiceSource)
+    work = new_run_dir(spark, "test-service-stream")
+    out, checkpoint = os.path.join(work, "fetched"), os.path.join(work, "checkpoint")
+
+    def run(end):
+        stream = (
+            spark.readStream.format("order_service")
+            .option("sources", "file://" + root)
+            .option("url", "{base}/{date}.json")
+            .option("start", "2025-11-15")
+            .option("end", end)
+            .load()
+        )
+        query = (
+            stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+
+    run("2025-11-16")
+    run("2025-11-16")  # nothing new: no day is fetched again
+    run("2025-11-18")  # the schedule moved on: only the new days are fetched
+    days = sorted(r["run_date"] for r in spark.read.parquet(out).select("run_date").collect())
+    assert days == [dt.date(2025, 11, d) for d in (15, 16, 17, 18)]
+
+
+def test_service_stream_feeds_the_staging_area(spark):
+    from salesmart.config import new_run_dir
+    from salesmart.plans import ingest
+    from salesmart.streaming import incremental
+
+    root = tempfile.mkdtemp(prefix="run-service-")
+    for day, orders in fx.worked_orders().items():
+        with open(os.path.join(root, f"{day}.json"), "w") as f:
+            json.dump({"orders": orders}, f)
+    with open(os.path.join(root, "2025-11-16.json"), "w") as f:
+        json.dump({"orders": []}, f)
+    spark.dataSource.register(OrderServiceSource)
+    work = new_run_dir(spark, "test-service-ingest")
+    area = ingest.StagingArea(spark, os.path.join(work, "staging"))
+    store = incremental.ResponseStore(spark, os.path.join(work, "responses"))
+    stream = (
+        spark.readStream.format("order_service")
+        .option("sources", "file://" + root)
+        .option("url", "{base}/{date}.json")
+        .option("start", "2025-11-15")
+        .option("end", "2025-11-18")
+        .load()
+    )
+    incremental.ingest_stream(incremental.with_response_ids(stream), area, store, os.path.join(work, "checkpoint"))
+    counts = {r["run_date"]: (r["orders"], r["items"]) for r in area.counts().collect()}
+    # Delivered orders only: A and B on the 15th, D on the 17th, E (no lines) on the 18th.
+    assert counts == {dt.date(2025, 11, 15): (2, 3), dt.date(2025, 11, 17): (1, 1), dt.date(2025, 11, 18): (1, 0)}
