@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from salesmart import schemas
 from salesmart.config import new_run_dir
 from salesmart.plans import ingest
@@ -14,7 +12,6 @@ from salesmart.plans.refresh import IncrementalWarehouse
 from salesmart.plans.warehouse import WAREHOUSE_TABLES, Warehouse, build_warehouse
 from salesmart.sources import tables as T
 from salesmart.streaming import incremental as streaming
-from tests import orders_fixture as fx
 from tests.compare import assert_same_rows
 
 
