@@ -15,7 +15,8 @@ Options:
 ``limit``        orders requested per day (default 20)
 ``timeout``      seconds per request (default 30)
 ``retries``      extra attempts on a network error (default 1)
-``url``          request template (default ``{base}/orders?fecha={date}&limit={limit}``)
+``url``          request template (default ``{base}/orders?fecha={date}&limit={limit}``); a ``file://``
+                 template reads a folder mirroring the service, where a missing file answers 404
 
 Usage::
 
@@ -97,7 +98,14 @@ class _Fetcher:
             except urllib.error.HTTPError as error:
                 status, body = error.code, error.read().decode("utf-8", errors="replace")
                 break
-            except (urllib.error.URLError, TimeoutError, OSError):
+            except urllib.error.URLError as error:
+                if url.startswith("file:") and isinstance(error.reason, FileNotFoundError):
+                    # A file mirror of the service has no file for a day it has nothing for: "not found".
+                    status, body = 404, ""
+                    break
+                if attempt == self.retries:
+                    raise
+            except (TimeoutError, OSError):
                 if attempt == self.retries:
                     raise
         fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
