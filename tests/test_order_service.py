@@ -122,3 +122,21 @@ def test_service_stream_feeds_the_staging_area(spark):
     counts = {r["run_date"]: (r["orders"], r["items"]) for r in area.counts().collect()}
     # Delivered orders only: A and B on the 15th, D on the 17th, E (no lines) on the 18th.
     assert counts == {dt.date(2025, 11, 15): (2, 3), dt.date(2025, 11, 17): (1, 1), dt.date(2025, 11, 18): (1, 0)}
+
+
+def test_a_day_missing_from_a_file_mirror_answers_not_found(spark):
+    root = tempfile.mkdtemp(prefix="run-service-")
+    with open(os.path.join(root, "2025-11-15.json"), "w") as f:
+        json.dump({"orders": []}, f)
+    spark.dataSource.register(OrderServiceSource)
+    fetched = (
+        spark.read.format("order_service")
+        .option("sources", "file://" + root)
+        .option("url", "{base}/{date}.json")
+        .option("start", "2025-11-15")
+        .option("end", "2025-11-16")
+        .load()
+        .withColumn("response_id", F.monotonically_increasing_id())
+    )
+    got = {r["run_date"]: (r["http_status"], r["reason"]) for r in responses.checked_responses(fetched).collect()}
+    assert got == {dt.date(2025, 11, 15): (200, None), dt.date(2025, 11, 16): (404, "http_status")}
