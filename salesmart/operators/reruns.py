@@ -40,30 +40,32 @@ def latest_two(batches: DataFrame) -> DataFrame:
 
 
 def response_changes(batches: DataFrame) -> DataFrame:
-    """Per rerun source-day: previous and effective response ids and the order-level differences."""
-    ranked = latest_two(batches)
-    pairs = (
-        ranked.groupBy("source", "run_date")
-        .agg(
-            F.max(F.when(F.col("_rank") == 1, F.col("response_id"))).alias("effective_response_id"),
-            F.max(F.when(F.col("_rank") == 2, F.col("response_id"))).alias("previous_response_id"),
-        )
-        .where(F.col("previous_response_id").isNotNull())
-    )
-    orders = ranked.select(
-        "source", "run_date", "_rank", F.posexplode("orders").alias("order_pos", "order")
+    """Per rerun source-day: previous and effective response ids and the order-level differences.
+
+    One pipeline, no join: responses are parsed and checked once; an empty
+    response still yields one placeholder row (``explode_outer``), so its id
+    travels through the same two aggregations as the orders.
+    """
+    rank, pos = F.col("_rank"), F.col("order_pos")
+    orders = latest_two(batches).select(
+        "source", "run_date", "response_id", "_rank", F.posexplode_outer("orders").alias("order_pos", "order")
     ).select(
-        "source", "run_date", "_rank", "order_pos",
+        "source", "run_date", "response_id", "_rank", "order_pos",
         F.variant_get(F.col("order"), "$.order_id", "string").alias("order_id"),
         F.struct(F.variant_get(F.col("order"), "$.status", "string").alias("status")).alias("_status"),
     )
-    # min_by skips rows whose ordering is null, so each side sees only its own response.
+    # min_by skips rows whose ordering is null, so each side sees only its own response's orders
+    # (placeholder rows of empty responses have no position and count for neither).
     per_order = orders.groupBy("source", "run_date", "order_id").agg(
-        F.min_by("_status", F.when(F.col("_rank") == 1, F.col("order_pos"))).alias("_new"),
-        F.min_by("_status", F.when(F.col("_rank") == 2, F.col("order_pos"))).alias("_old"),
+        F.min_by("_status", F.when(rank == 1, pos)).alias("_new"),
+        F.min_by("_status", F.when(rank == 2, pos)).alias("_old"),
+        F.max(F.when(rank == 1, F.col("response_id"))).alias("_new_id"),
+        F.max(F.when(rank == 2, F.col("response_id"))).alias("_old_id"),
     )
     new, old = F.col("_new"), F.col("_old")
-    counts = per_order.groupBy("source", "run_date").agg(
+    changes = per_order.groupBy("source", "run_date").agg(
+        F.max("_old_id").alias("previous_response_id"),
+        F.max("_new_id").alias("effective_response_id"),
         F.count(old).alias("previous_orders"),
         F.count(new).alias("effective_orders"),
         F.count(F.when(new.isNotNull() & old.isNull(), F.lit(1))).alias("orders_added"),
@@ -71,8 +73,7 @@ def response_changes(batches: DataFrame) -> DataFrame:
         F.count(F.when(new.isNotNull() & old.isNotNull() & ~new["status"].eqNullSafe(old["status"]), F.lit(1)))
         .alias("status_changes"),
     )
-    joined = pairs.join(counts, ["source", "run_date"], "left")
-    return joined.select(
+    return changes.where(F.col("previous_response_id").isNotNull()).select(
         "source", "run_date", "previous_response_id", "effective_response_id",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in CHANGE_COLUMNS[4:]],
+        *[F.col(c).cast("bigint").alias(c) for c in CHANGE_COLUMNS[4:]],
     )
