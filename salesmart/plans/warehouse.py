@@ -1,8 +1,9 @@
 """The warehouse: eleven tables rebuilt from the staged history.
 
 ``build_warehouse`` writes the tables in dependency order, and each step
-reads back the table saved before it instead of recomputing its plan, so
-lineage stays short and a lost executor only repeats the current step.
+reads back the saved tables it depends on instead of recomputing their
+plans, so lineage stays short and a lost executor only repeats the current
+step (bronze, an unchanged copy, is read as the staged files it copies).
 Tables of one dependency level are saved as concurrent Spark jobs, so the
 small dimension jobs share the cluster with the fact instead of waiting
 for it.
@@ -30,10 +31,11 @@ WAREHOUSE_TABLES = (
     "dim_customer", "dim_product", "dim_location", "fact_sales", "sales_daily", "sales_monthly",
 )
 
-# The same tables by dependency level: each table reads only tables of earlier levels.
+# The same tables by dependency level: each table reads only tables of earlier levels.  Bronze is
+# an unchanged copy of the staged rows, so silver and the date dimension read the staged input
+# directly and are saved alongside bronze.
 BUILD_LEVELS = (
-    ("bronze_orders", "bronze_items"),
-    ("silver_orders", "silver_items", "dim_date"),
+    ("bronze_orders", "bronze_items", "silver_orders", "silver_items", "dim_date"),
     ("fact_sales", "dim_customer", "dim_product", "dim_location"),
     ("sales_daily",),
     ("sales_monthly",),
@@ -125,7 +127,15 @@ def build_warehouse(warehouse: Warehouse, headers: DataFrame, lines: DataFrame,
     """
     loaded_at = loaded_at if loaded_at is not None else run_start_time()
     saved: dict[str, DataFrame] = {}
-    plans = table_plans(headers, lines, loaded_at, read=lambda name: saved[name])
+
+    def read(name: str) -> DataFrame:
+        if name in saved:
+            return saved[name]
+        if name in ("bronze_orders", "bronze_items"):
+            return plans[name]()  # an unchanged scan of the staged rows, the same as the saved copy
+        raise KeyError(f"{name} is read before it is saved")
+
+    plans = table_plans(headers, lines, loaded_at, read=read)
     with ThreadPoolExecutor(max_workers=max(len(level) for level in BUILD_LEVELS)) as pool:
         for level in BUILD_LEVELS:
             # Plans are made on this thread; only the writes run concurrently.
