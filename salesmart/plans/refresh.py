@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from salesmart.config import new_run_dir, run_start_time
 from salesmart.operators import metrics, star
 from salesmart.plans.ingest import StagingArea
-from salesmart.plans.warehouse import WAREHOUSE_TABLES, Warehouse
+from salesmart.plans.warehouse import BUILD_LEVELS, WAREHOUSE_TABLES, Warehouse
 
 PARTITION_OF = {
     "bronze_orders": "run_date",
@@ -114,19 +115,29 @@ class IncrementalWarehouse(Warehouse):
     def build(self, headers: DataFrame, lines: DataFrame, loaded_at=None) -> DataFrame:
         """Full build of the eleven tables with lineage; returns row counts read back."""
         loaded_at = loaded_at if loaded_at is not None else run_start_time()
-        self._save_partitioned(headers, "bronze_orders")
-        self._save_partitioned(lines, "bronze_items")
-        self._save_partitioned(silver_orders_by_day(self.table("bronze_orders"), loaded_at), "silver_orders")
-        self._save_partitioned(silver_items_by_day(self.table("bronze_items"), loaded_at), "silver_items")
-        self.save(star.dim_date(self.table("bronze_orders")), "dim_date")
-        self.save(star.dim_customer(self.table("silver_orders"), loaded_at), "dim_customer")
-        self.save(star.dim_product(self.table("silver_items"), loaded_at), "dim_product")
-        self.save(star.dim_location(self.table("silver_orders"), loaded_at), "dim_location")
-        self._save_partitioned(
-            fact_by_day(self.table("silver_items"), self.table("silver_orders"), loaded_at), "fact_sales"
-        )
-        self.save(metrics.sales_daily(self.table("fact_sales"), loaded_at), "sales_daily")
-        self.save(metrics.sales_monthly(self.table("sales_daily"), loaded_at), "sales_monthly")
+        # Bronze is an unchanged copy of the staged rows, so silver and dim_date read them directly.
+        steps = {
+            "bronze_orders": lambda: self._save_partitioned(headers, "bronze_orders"),
+            "bronze_items": lambda: self._save_partitioned(lines, "bronze_items"),
+            "silver_orders": lambda: self._save_partitioned(silver_orders_by_day(headers, loaded_at), "silver_orders"),
+            "silver_items": lambda: self._save_partitioned(silver_items_by_day(lines, loaded_at), "silver_items"),
+            "dim_date": lambda: self.save(star.dim_date(headers), "dim_date"),
+            "dim_customer": lambda: self.save(star.dim_customer(self.table("silver_orders"), loaded_at), "dim_customer"),
+            "dim_product": lambda: self.save(star.dim_product(self.table("silver_items"), loaded_at), "dim_product"),
+            "dim_location": lambda: self.save(star.dim_location(self.table("silver_orders"), loaded_at), "dim_location"),
+            "fact_sales": lambda: self._save_partitioned(
+                fact_by_day(self.table("silver_items"), self.table("silver_orders"), loaded_at), "fact_sales"
+            ),
+            "sales_daily": lambda: self.save(metrics.sales_daily(self.table("fact_sales"), loaded_at), "sales_daily"),
+            "sales_monthly": lambda: self.save(
+                metrics.sales_monthly(self.table("sales_daily"), loaded_at), "sales_monthly"
+            ),
+        }
+        # Tables of one level only read tables of earlier levels; each level's saves run side by side.
+        with ThreadPoolExecutor(max_workers=max(len(level) for level in BUILD_LEVELS)) as pool:
+            for level in BUILD_LEVELS:
+                for job in [pool.submit(steps[name]) for name in level]:
+                    job.result()
         return self.row_counts(list(WAREHOUSE_TABLES))
 
     # --------------------------------------------------------- refresh
