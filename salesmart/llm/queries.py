@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, quality_rules, sharding, token_counts
+from salesmart.llm import decontamination, quality_rules, sharding, simhash, token_counts, toxicity
 from salesmart.sources.tables import table_path
 
 SHARDS = 24
 MAX_TOKENS = 2048
+#: Score from which a document counts as toxic.
+TOXIC_SCORE = 0.3
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,3 +56,28 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "n_tokens",
         (F.col("n_tokens") > MAX_TOKENS).alias("over_limit"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents whose SimHash fingerprints are connected by steps of at most four bits."""
+    grouped = simhash.near_duplicates(read(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """The quarter of the documents whose labels are kept for measuring the model."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A toxicity model that has not seen the held-out labels."""
+    return toxicity.train(docs, labels.filter(~held_out()))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity, marking those whose labels the model has not seen."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, train_toxicity(docs, read(spark, tables_dir, "labels")), into="found")
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "found.score", (F.col("found.score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    )
