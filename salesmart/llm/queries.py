@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, quality_rules, sharding, simhash, token_counts, toxicity
+from salesmart.llm import decontamination, quality_rules, repeats, sharding, simhash, token_counts, toxicity
 from salesmart.sources.tables import table_path
 
 SHARDS = 24
@@ -81,3 +81,15 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out().alias("held_out"), "found.score", (F.col("found.score") >= TOXIC_SCORE).cast("int").alias("predicted")
     )
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove from every document the bytes inside 400-byte strings that also start elsewhere, and describe what stays."""
+    cleaned = repeats.remove_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"), into="cleaned", length=400)
+    return cleaned.select(
+        "doc_id",
+        F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+        "cleaned.n_removed",
+        "cleaned.n_spans",
+        F.sha2("cleaned.kept", 256).alias("kept_sha256"),
+    )
