@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, quality_rules, repeats, sharding, simhash, token_counts, toxicity
+from salesmart.config import new_run_dir
+from salesmart.llm import (
+    archives, decontamination, fixity, quality_rules, repeats, segmentation, sharding, simhash, site_quality, token_counts, toxicity,
+)
+from salesmart.llm.shared import saved
 from salesmart.sources.tables import table_path
 
 SHARDS = 24
 MAX_TOKENS = 2048
 #: Score from which a document counts as toxic.
 TOXIC_SCORE = 0.3
+#: Probability of being good from which a document is kept.
+GOOD_SCORE = 0.5
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -93,3 +100,42 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
         "cleaned.n_spans",
         F.sha2("cleaned.kept", 256).alias("kept_sha256"),
     )
+
+
+def document_site_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge every document by its text and by what its source publishes in the same language.
+
+    A source is the host here, and its language the path. Labels of held-out documents are not used.
+    """
+    docs = read(spark, tables_dir, "documents")
+    model = site_quality.train(docs, read(spark, tables_dir, "labels").filter(~held_out()))
+    judged = site_quality.judge_sites(docs, model, host="source", path="lang")
+    return judged.select("doc_id", held_out().alias("held_out"), "evidence", "site_quality", "score", (F.col("score") >= GOOD_SCORE).alias("kept"))
+
+
+def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three best segmentations of every document into pieces, and whether the best one decodes to the same text."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    encoded = segmentation.encode(read(spark, tables_dir, "documents").select("doc_id", "text"), model, into="found", n=3)
+    decoded = segmentation.decode(encoded, model, "found.ids", into="decoded")
+    return decoded.select(
+        "doc_id",
+        F.size("found.ids").cast("long").alias("n_tokens"),
+        "found.ids",
+        "found.score",
+        "found.others",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
+    )
+
+
+def page_archive_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store all pages as WARC archives, read the files back and tell for every record whether it is intact."""
+    records = saved(archives.page_records(read(spark, tables_dir, "pages"), dt.datetime.now(dt.timezone.utc)), "page-records")
+    path = new_run_dir(spark, "archives")
+    archives.write_archives(records, path)
+    written = saved(archives.record_hashes(records), "written-records")
+    damaged = fixity.damaged_records(written, archives.stored_hashes(spark, path)).filter("hash is not null").select("archive", "offset", F.lit(True).alias("damaged"))
+    return written.join(damaged, ["archive", "offset"], "left").select(
+        F.col("id").alias("page_id"), "archive", "offset", "length", "digest", F.col("damaged").isNull().alias("intact")
+    )

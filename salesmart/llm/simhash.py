@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import component_roots
-from salesmart.llm.shared import saved, text_bytes
+from salesmart.llm.shared import free_name, saved, text_bytes
 
 SEED = 42
 SHINGLE_WORDS = 4
@@ -180,3 +180,20 @@ def near_duplicates(
     least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     groups = rooted.join(least, "root").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+
+
+def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Keep one row of each near-duplicate group: the one with the least id (and of rows that share it, one text).
+
+    All columns stay as they are. Rows are told apart by id and text, so repeated rows are reduced to one as well.
+    """
+    digest = free_name(docs, "text_digest")
+    keyed = docs.withColumn(digest, F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))))
+    grouped = near_duplicates(
+        keyed.select(F.struct(F.col(id_column).alias("id"), F.col(digest).alias("digest")).alias("key"), F.col(text_column).alias("text")),
+        shingle_words, max_bits, id_column="key", text_column="text",
+    )
+    kept = saved(grouped.filter("key = component_id").groupBy("key").count(), "kept-documents").select("key.*", "count")
+    found = keyed.join(kept, keyed[id_column].eqNullSafe(kept["id"]) & (keyed[digest] == kept["digest"])).drop(kept["id"]).drop(kept["digest"])
+    single = found.filter("count = 1")
+    return single.unionByName(found.filter("count > 1").dropDuplicates([id_column, digest])).select(*docs.columns)
