@@ -60,7 +60,6 @@ def shared_work_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     value = tempfile.mkdtemp(prefix="salesmart-")
     spark.sparkContext.setCheckpointDir(value)
-    spark.conf.set("spark.checkpoint.dir", value)
     return value
 
 

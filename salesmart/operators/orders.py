@@ -67,13 +67,13 @@ def delivered_items(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def daily_order_cap(headers: DataFrame, n: int = 20) -> DataFrame:
-    """At most ``n`` rows per run_date: lowest order_id, then lowest total_amount (nulls last).
+    """At most ``n`` rows per run_date: lowest order_id, then lowest total_amount (nulls last in both).
 
     ``row_number() <= n`` lets Spark insert a per-partition group limit before
     the shuffle, so even a run date holding most rows ships at most ``n`` rows
     per task.
     """
-    w = Window.partitionBy("run_date").orderBy(F.col("order_id").asc(), F.col("total_amount").asc_nulls_last())
+    w = Window.partitionBy("run_date").orderBy(F.col("order_id").asc_nulls_last(), F.col("total_amount").asc_nulls_last())
     return (
         headers.select("run_date", "order_id", "total_amount")
         .withColumn("_rank", F.row_number().over(w))

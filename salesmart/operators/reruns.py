@@ -32,9 +32,7 @@ def latest_two(batches: DataFrame) -> DataFrame:
     per task; ``row_number() <= 2`` then carries a per-task group limit,
     so a source-day with many reruns never gathers whole in one task.
     """
-    valid = responses.distinct_responses(
-        responses.checked_responses(batches).where(F.col("reason").isNull()).drop("reason")
-    )
+    valid = responses.valid_responses(batches)
     w = Window.partitionBy("source", "run_date").orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
     return valid.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= 2)
 

@@ -34,26 +34,6 @@ def _mean_cents(x: str) -> str:
 
 _TS = r"'^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)'"
 
-_WEEKDAY = (
-    "CASE dayofweek(d) WHEN 0 THEN 'Domingo' WHEN 1 THEN 'Lunes' WHEN 2 THEN 'Martes' WHEN 3 THEN 'Miercoles' "
-    "WHEN 4 THEN 'Jueves' WHEN 5 THEN 'Viernes' WHEN 6 THEN 'Sabado' END"
-)
-_MONTH = (
-    "CASE month(d) WHEN 1 THEN 'Enero' WHEN 2 THEN 'Febrero' WHEN 3 THEN 'Marzo' WHEN 4 THEN 'Abril' "
-    "WHEN 5 THEN 'Mayo' WHEN 6 THEN 'Junio' WHEN 7 THEN 'Julio' WHEN 8 THEN 'Agosto' WHEN 9 THEN 'Septiembre' "
-    "WHEN 10 THEN 'Octubre' WHEN 11 THEN 'Noviembre' WHEN 12 THEN 'Diciembre' END"
-)
-_DAY_TYPE = "CASE WHEN dayofweek(d) IN (0, 6) THEN 'Fin de semana' ELSE 'Dia habil' END"
-_REGION = (
-    "CASE {p} WHEN 'Buenos Aires' THEN 'Centro' WHEN 'CABA' THEN 'Centro' WHEN 'Cordoba' THEN 'Centro' "
-    "WHEN 'Santa Fe' THEN 'Centro' WHEN 'Mendoza' THEN 'Cuyo' WHEN 'Tucuman' THEN 'Norte' "
-    "WHEN 'Salta' THEN 'Norte' WHEN 'Neuquen' THEN 'Patagonia' ELSE 'Otro' END"
-)
-
-_CALENDAR = f"""
-    CAST(year(d) AS BIGINT) AS year, CAST(month(d) AS BIGINT) AS month, CAST(day(d) AS BIGINT) AS day,
-    CAST(dayofweek(d) AS BIGINT) AS weekday_num, {_WEEKDAY} AS weekday_name, {_DAY_TYPE} AS day_type,
-    CAST(weekofyear(d) AS BIGINT) AS iso_week, CAST(quarter(d) AS BIGINT) AS quarter, {_MONTH} AS month_name"""
 
 SILVER_ORDERS_CTE = f"""
 silver_orders AS (
@@ -75,24 +55,9 @@ silver_items AS (
     {_r2('subtotal')} AS subtotal, {_r2('tax_amount')} AS tax_amount, {_r2('total')} AS total
   FROM staged_items)"""
 
-DIM_DATE_CTE = f"""
-dim_date AS (
-  SELECT {_key('d')} AS date_key, d AS order_date, {_CALENDAR}
-  FROM (SELECT DISTINCT CAST(order_date AS DATE) AS d FROM staged_orders))"""
-
-FACT_CTE = f"""
-fact_sales AS (
-  SELECT i.item_key AS sale_key, o.order_key, {_key('o.customer_id')} AS customer_key,
-    {_key('i.product_code')} AS product_key,
-    {_key('o.shipping_province', 'o.shipping_city', 'o.shipping_postal_code')} AS location_key,
-    dd.date_key, o.order_id, i.item_id, o.customer_id, i.product_code, o.order_date, o.order_timestamp,
-    o.status, o.payment_method, i.category, o.shipping_province AS province, o.shipping_city AS city,
-    i.quantity, i.unit_price, i.discount_percentage, i.discount_amount, i.subtotal, i.tax_amount,
-    i.total AS line_total, o.total_amount AS order_total, o.shipping_cost
-  FROM silver_items i JOIN silver_orders o ON i.order_id = o.order_id
-  LEFT JOIN dim_date dd ON o.order_date = dd.order_date)"""
-
-STAR_CTES = ",".join([SILVER_ORDERS_CTE, SILVER_ITEMS_CTE, DIM_DATE_CTE, FACT_CTE])
+DATE_KEYS_CTE = f"""
+dim_date AS (SELECT {_key('d')} AS date_key, d AS order_date FROM (SELECT DISTINCT order_date AS d FROM staged_orders))"""
+
 
 SALES_DAILY_CTE = f"""
 sales_daily AS (
@@ -125,7 +90,7 @@ BRONZE_ITEMS = "SELECT * EXCLUDE (run_date) FROM staged_items"
 
 SILVER_ORDERS = f"WITH {SILVER_ORDERS_CTE} SELECT * FROM silver_orders"
 SILVER_ITEMS = f"WITH {SILVER_ITEMS_CTE} SELECT * FROM silver_items"
-DIM_DATE = f"WITH {DIM_DATE_CTE} SELECT * FROM dim_date"
+DIM_DATE = f"WITH {DATE_KEYS_CTE} SELECT * FROM dim_date"
 
 DIM_CUSTOMER = f"""
 SELECT {_key('customer_id')} AS customer_key, customer_id, shipping_province AS main_province,
@@ -136,61 +101,6 @@ DIM_PRODUCT = f"""
 SELECT {_key('product_code')} AS product_key, product_code, product_name, category
 FROM (SELECT DISTINCT product_code, product_name, category FROM staged_items)"""
 
-DIM_LOCATION = f"""
-SELECT {_key('shipping_province', 'shipping_city', 'shipping_postal_code')} AS location_key,
-  shipping_province AS province, shipping_city AS city, shipping_postal_code AS postal_code,
-  {_REGION.format(p='shipping_province')} AS region
-FROM (SELECT DISTINCT shipping_province, shipping_city, shipping_postal_code FROM staged_orders)"""
-
-FACT_SALES = f"WITH {STAR_CTES} SELECT * FROM fact_sales"
-
-FACT_WITH_CALENDAR = f"""
-WITH {STAR_CTES}
-SELECT f.sale_key, f.order_id, f.order_date, dd.year, dd.month, dd.month_name, dd.day, dd.weekday_name,
-  dd.day_type, dd.iso_week, dd.quarter
-FROM fact_sales f LEFT JOIN dim_date dd ON f.order_date = dd.order_date"""
-
-DAILY_DISTINCT_COUNTS = f"""
-WITH {STAR_CTES}
-SELECT order_date, count(DISTINCT order_id) AS order_count, count(DISTINCT customer_id) AS unique_customers
-FROM fact_sales GROUP BY order_date"""
-
-SALES_DAILY = f"WITH {STAR_CTES}, {SALES_DAILY_CTE} SELECT * FROM sales_daily"
-DAILY_SORTED = f"WITH {STAR_CTES}, {SALES_DAILY_CTE} SELECT * FROM sales_daily ORDER BY order_date NULLS LAST"
-TABLE_PREVIEW = (
-    f"WITH {STAR_CTES}, {SALES_DAILY_CTE} SELECT * FROM sales_daily ORDER BY order_date NULLS LAST LIMIT 10"
-)
-SALES_MONTHLY = f"WITH {STAR_CTES}, {SALES_DAILY_CTE}, {SALES_MONTHLY_CTE} SELECT * FROM sales_monthly"
-MONTHLY_SORTED = (
-    f"WITH {STAR_CTES}, {SALES_DAILY_CTE}, {SALES_MONTHLY_CTE} "
-    "SELECT * FROM sales_monthly ORDER BY year NULLS LAST, month NULLS LAST"
-)
-
-MONTHLY_RUN_RATE = f"""
-WITH {STAR_CTES}, {SALES_DAILY_CTE}
-SELECT year, month, count(DISTINCT order_date) AS sales_days, {_sum_cents('revenue')} AS revenue,
-  round(CAST(sum({_cents('revenue')}) AS DOUBLE) / nullif(count(DISTINCT order_date), 0), 0) / 100
-    AS avg_daily_revenue
-FROM sales_daily GROUP BY year, month"""
-
-SALES_BY_REGION_MONTHLY = f"""
-WITH {STAR_CTES}
-SELECT CAST(year(order_date) AS BIGINT) AS year, CAST(month(order_date) AS BIGINT) AS month,
-  {_REGION.format(p='province')} AS region, {_sum_cents('line_total')} AS revenue,
-  count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units_sold
-FROM fact_sales GROUP BY ALL"""
-
-TOP_PRODUCTS_MONTHLY = f"""
-WITH {STAR_CTES},
-per_product AS (
-  SELECT CAST(year(order_date) AS BIGINT) AS year, CAST(month(order_date) AS BIGINT) AS month, product_code,
-    sum({_cents('line_total')}) AS c, CAST(sum(quantity) AS BIGINT) AS units
-  FROM fact_sales WHERE product_code IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY c DESC, product_code ASC) AS rank
-  FROM per_product)
-SELECT year, month, CAST(rank AS INTEGER) AS rank, product_code, CAST(c AS DOUBLE) / 100 AS revenue, units
-FROM ranked WHERE rank <= 10"""
 
 ORDER_KPIS = """
 SELECT coalesce(CAST(sum(CAST(total_amount AS DECIMAL(38, 10))) AS DOUBLE), 0) AS revenue,
@@ -221,13 +131,7 @@ SELECT d AS order_date, CAST(year(d) AS BIGINT) AS year, CAST(month(d) AS BIGINT
   CAST(day(d) AS BIGINT) AS day, CAST(quarter(d) AS BIGINT) AS quarter FROM {_DATES}"""
 WEEKDAY_NUMBER = f"SELECT d AS order_date, CAST(dayofweek(d) AS BIGINT) AS weekday_num FROM {_DATES}"
 ISO_WEEK = f"SELECT d AS order_date, CAST(weekofyear(d) AS BIGINT) AS iso_week FROM {_DATES}"
-WEEKDAY_NAME = f"SELECT d AS order_date, {_WEEKDAY} AS weekday_name FROM {_DATES}"
-MONTH_NAME = f"SELECT d AS order_date, {_MONTH} AS month_name FROM {_DATES}"
-DAY_TYPE = f"SELECT d AS order_date, {_DAY_TYPE} AS day_type FROM {_DATES}"
-CALENDAR_ATTRIBUTES = f"SELECT d AS order_date, {_CALENDAR} FROM {_DATES}"
 
-PROVINCE_REGION = f"""
-SELECT p AS province, {_REGION.format(p='p')} AS region FROM (SELECT DISTINCT shipping_province AS p FROM staged_orders)"""
 
 ROUND_HALF_EVEN = """
 SELECT unit_price, round_even(unit_price * 100, 0) / 100 AS rounded FROM (SELECT DISTINCT unit_price FROM staged_items)"""
@@ -244,7 +148,7 @@ SELECT order_timestamp,
 FROM (SELECT DISTINCT order_timestamp FROM staged_orders)"""
 
 DATE_KEY_LOOKUP = f"""
-WITH {DIM_DATE_CTE}
+WITH {DATE_KEYS_CTE}
 SELECT o.run_date, o.order_id, o.order_date, dd.date_key
 FROM staged_orders o LEFT JOIN dim_date dd ON o.order_date = dd.order_date"""
 
@@ -278,7 +182,7 @@ PARQUET_DIRECT_SQL = "SELECT status, count(*) AS orders FROM staged_orders GROUP
 TABLE_FULL_REFRESH = "SELECT run_date, order_id, total_amount FROM staged_orders"
 
 _KEYS = f"""
-WITH {SILVER_ORDERS_CTE}, {SILVER_ITEMS_CTE}, {DIM_DATE_CTE},
+WITH {SILVER_ORDERS_CTE}, {SILVER_ITEMS_CTE}, {DATE_KEYS_CTE},
 keys AS (
   SELECT 'silver_orders' AS table_name, 'order_key' AS column_name, order_key AS v FROM silver_orders
   UNION ALL SELECT 'silver_items', 'item_key', item_key FROM silver_items
@@ -317,16 +221,6 @@ FROM ({DIM_PRODUCT}) GROUP BY product_key HAVING count(*) > 1"""
 
 _COUNT = "SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
 
-BUILD_WAREHOUSE = "\nUNION ALL\n".join(
-    _COUNT.format(name=name, sql=sql)
-    for name, sql in (
-        ("bronze_orders", BRONZE_ORDERS), ("bronze_items", BRONZE_ITEMS), ("silver_orders", SILVER_ORDERS),
-        ("silver_items", SILVER_ITEMS), ("dim_date", DIM_DATE), ("dim_customer", DIM_CUSTOMER),
-        ("dim_product", DIM_PRODUCT), ("dim_location", DIM_LOCATION), ("fact_sales", FACT_SALES),
-        ("sales_daily", SALES_DAILY), ("sales_monthly", SALES_MONTHLY),
-    )
-)
-WAREHOUSE_SQL = BUILD_WAREHOUSE
 
 # ----------------------------------------------------- stored responses
 
@@ -625,18 +519,6 @@ REFERENCE_SQL = {
     "dim_date": DIM_DATE,
     "dim_customer": DIM_CUSTOMER,
     "dim_product": DIM_PRODUCT,
-    "dim_location": DIM_LOCATION,
-    "fact_sales": FACT_SALES,
-    "fact_with_calendar": FACT_WITH_CALENDAR,
-    "daily_distinct_counts": DAILY_DISTINCT_COUNTS,
-    "sales_daily": SALES_DAILY,
-    "daily_sorted": DAILY_SORTED,
-    "table_preview": TABLE_PREVIEW,
-    "sales_monthly": SALES_MONTHLY,
-    "monthly_sorted": MONTHLY_SORTED,
-    "monthly_run_rate": MONTHLY_RUN_RATE,
-    "sales_by_region_monthly": SALES_BY_REGION_MONTHLY,
-    "top_products_monthly": TOP_PRODUCTS_MONTHLY,
     "order_kpis": ORDER_KPIS,
     "delivered_orders": DELIVERED_ORDERS,
     "delivered_items": DELIVERED_ITEMS,
@@ -644,11 +526,6 @@ REFERENCE_SQL = {
     "date_fields": DATE_FIELDS,
     "weekday_number": WEEKDAY_NUMBER,
     "iso_week": ISO_WEEK,
-    "weekday_name": WEEKDAY_NAME,
-    "month_name": MONTH_NAME,
-    "day_type": DAY_TYPE,
-    "calendar_attributes": CALENDAR_ATTRIBUTES,
-    "province_region": PROVINCE_REGION,
     "round_half_even": ROUND_HALF_EVEN,
     "round_half_away": ROUND_HALF_AWAY,
     "surrogate_key": SURROGATE_KEY,
@@ -665,8 +542,6 @@ REFERENCE_SQL = {
     "check_not_null": CHECK_NOT_NULL,
     "quality_report": QUALITY_REPORT,
     "dimension_key_conflicts": DIMENSION_KEY_CONFLICTS,
-    "build_warehouse": BUILD_WAREHOUSE,
-    "warehouse_sql": WAREHOUSE_SQL,
     "order_headers": ORDER_HEADERS,
     "order_lines": ORDER_LINES,
     "discount_pct": DISCOUNT_PCT,

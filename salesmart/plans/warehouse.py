@@ -76,7 +76,7 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """Names of the tables the database lists (catalog metadata only)."""
-        return [t.name for t in self.spark.catalog.listTables(self.database)]
+        return [t.name for t in self.spark.catalog.listTables(self.database) if not t.isTemporary]
 
     def row_counts(self, names: list[str] | None = None) -> DataFrame:
         """One row per table: its name and the rows it holds, counted by name."""

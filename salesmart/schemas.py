@@ -68,3 +68,7 @@ RUN_HISTORY = T.StructType(
 
 STAGED_HEADER_COLUMNS = tuple(f.name for f in STAGED_HEADERS.fields)
 STAGED_LINE_COLUMNS = tuple(f.name for f in STAGED_LINES.fields)
+
+REJECTED_RESPONSES = T.StructType(
+    [f for f in ORDER_BATCHES.fields if f.name != "body"] + [T.StructField("reason", T.StringType())]
+)

@@ -34,12 +34,12 @@ the daily schedule with catch-up, as a Spark query.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
-DEFAULT_URL = "{base}/orders?fecha={date}&limit={limit}"
-DEFAULT_LIMIT = 20
+DEFAULT_URL = "{base}/orders?fecha={date}"
 DEFAULT_TIMEOUT = 30
 SCHEMA = "source string, run_date date, fetched_at timestamp, http_status int, body string"
 
@@ -75,14 +75,22 @@ def _sources(options) -> list[str]:
     return found
 
 
+def _count_orders(body: str) -> int:
+    """Orders in an answer; one that is not as expected has none and is left to the strict parser."""
+    try:
+        return len(json.loads(body)["orders"])
+    except (ValueError, TypeError, KeyError):
+        return 0
+
+
 class _Fetcher:
     """Request settings and the fetch of one day, shared by the batch and stream readers."""
 
     def __init__(self, options):
-        self.limit = int(options.get("limit", DEFAULT_LIMIT))
+        self.limit = int(options["limit"]) if options.get("limit") else None
         self.timeout = float(options.get("timeout", DEFAULT_TIMEOUT))
         self.retries = int(options.get("retries", 1))
-        self.url = options.get("url", DEFAULT_URL)
+        self.url = options.get("url", DEFAULT_URL + ("&limit={limit}" if self.limit else ""))
 
     def fetch(self, partition: DayRequest):
         import urllib.error
@@ -108,6 +116,8 @@ class _Fetcher:
             except (TimeoutError, OSError):
                 if attempt == self.retries:
                     raise
+        if self.limit and status == 200 and _count_orders(body) >= self.limit:
+            raise RuntimeError(f"{url} answered with {self.limit} orders, the limit: the day may have more")
         fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         yield (partition.source, partition.day, fetched_at, int(status), body)
 

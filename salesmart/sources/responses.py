@@ -1,10 +1,10 @@
 """Strict parsing of stored order-service responses.
 
-A response body is parsed once into Spark's binary ``variant`` type, and
-every check the strict parser makes is a row-local expression over that
-value (higher-order ``exists`` over the orders and items arrays), so
-validation never shuffles.  The checks, in the order their reason is
-reported:
+Stored copies of a response are dropped first.  Each order of a body is then
+parsed into a value of Spark's binary ``variant`` type of its own, so the size
+of a response is not limited by that of one value, and every check is a
+row-local expression over these values.  The checks, in the order their
+reason is reported:
 
 ``http_status``      the status is not 200
 ``malformed_json``   the body is not a JSON document
@@ -128,14 +128,24 @@ def order_flags(orders: Column) -> Column:
     return F.transform(orders, _order_flags)
 
 
-def rejection_reason(http_status: Column, payload: Column, orders: Column, flags: Column) -> Column:
+def parsed_orders(body: Column) -> Column:
+    """The ``orders`` array of a JSON object, one value per order; null where there is none."""
+    document = F.from_json(body, "struct<orders: array<variant>>")
+    return F.when(body.rlike(r"^\s*\{"), document["orders"])
+
+
+def _is_json(body: Column) -> Column:
+    return F.get_json_object(body, "$").isNotNull() | F.coalesce(F.trim(body) == "null", F.lit(False))
+
+
+def rejection_reason(http_status: Column, body: Column, orders: Column, flags: Column) -> Column:
     """First failing check of a response, or null when it is valid.
 
     ``flags`` is ``order_flags(orders)``, computed once per response.
     """
     return (
         F.when(F.coalesce(http_status != 200, F.lit(True)), F.lit("http_status"))
-        .when(payload.isNull(), F.lit("malformed_json"))
+        .when(orders.isNull() & ~_is_json(body), F.lit("malformed_json"))
         .when(orders.isNull(), F.lit("missing_orders"))
         .when(F.exists(flags, lambda f: f["missing"]), F.lit("missing_key"))
         .when(F.exists(flags, lambda f: f["not_array"]), F.lit("items_not_array"))
@@ -154,70 +164,41 @@ def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
-def spread_bodies(batches: DataFrame) -> DataFrame:
-    """Spread stored responses over all cores when they were read in fewer splits than that.
-
-    Checking a body costs far more than moving it, and a handful of large
-    bodies in one file would otherwise be checked by one task.  A large
-    input is already read in many splits and is left as it is, so no
-    shuffle is added at scale.
-    """
-    cores = batches.sparkSession.sparkContext.defaultParallelism
-    if batches.rdd.getNumPartitions() < cores:
-        return batches.repartition(cores)
-    return batches
-
-
 def checked_responses(batches: DataFrame) -> DataFrame:
-    """Every stored row with its parsed ``orders`` array and a ``reason`` (null when valid).
+    """Every response with its parsed ``orders`` array and a ``reason`` (null when valid).
 
-    Row-local: parsing and checking need no shuffle; they run in the scan
-    stage, or after ``spread_bodies`` when the input has very few splits.
+    Stored copies are equal rows, so any copy will do. They are dropped before parsing, which
+    also deals the bodies evenly over the tasks. JSON allows an object to repeat a key; its last value counts.
     """
-    parsed = _computed_once(spread_bodies(batches), _payload=F.try_parse_json(F.col("body")))
-    parsed = _computed_once(
-        parsed, orders=F.try_variant_get(F.col("_payload"), "$.orders", "array<variant>")
-    )
+    batches.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = _computed_once(batches.dropDuplicates(["response_id"]), orders=parsed_orders(F.col("body")))
     parsed = _computed_once(parsed, _flags=order_flags(F.col("orders")))
     checked = _computed_once(
-        parsed, reason=rejection_reason(F.col("http_status"), F.col("_payload"), F.col("orders"), F.col("_flags"))
+        parsed, reason=rejection_reason(F.col("http_status"), F.col("body"), F.col("orders"), F.col("_flags"))
     )
-    return checked.drop("_payload", "_flags", "body")
-
-
-def distinct_responses(checked: DataFrame) -> DataFrame:
-    """One row per response_id; stored copies are equal rows, so any copy will do.
-
-    The deduplicating aggregate combines copies inside each map task before
-    the shuffle, so a response stored many times moves across the network
-    at most once per task.
-    """
-    return checked.dropDuplicates(["response_id"])
+    return checked.drop("_flags", "body")
 
 
 def valid_responses(batches: DataFrame) -> DataFrame:
     """Distinct valid responses with their parsed ``orders`` array."""
-    valid = checked_responses(batches).where(F.col("reason").isNull()).drop("reason")
-    return distinct_responses(valid)
+    return checked_responses(batches).where(F.col("reason").isNull()).drop("reason")
 
 
 def rejected_responses(batches: DataFrame) -> DataFrame:
     """Every distinct response the strict parser rejects, with the first reason that applies."""
-    rejected = (
+    return (
         checked_responses(batches)
         .where(F.col("reason").isNotNull())
         .select("response_id", "source", "run_date", "fetched_at", "http_status", "reason")
     )
-    return distinct_responses(rejected)
 
 
 def effective_responses(batches: DataFrame) -> DataFrame:
     """The valid response with the latest fetched_at (ties: larger id) per (source, run_date).
 
     ``row_number() = 1`` lets Spark keep only each task's best response per
-    (source, run_date) before the shuffle, so neither stored copies nor a
-    source-day with very many reruns ever lands whole in one task, and no
-    separate deduplication pass is needed.
+    (source, run_date) before the shuffle, so a source-day with very many
+    reruns never lands whole in one task.
     """
     w = Window.partitionBy("source", "run_date").orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
     return (

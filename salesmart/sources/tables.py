@@ -62,3 +62,12 @@ def bronze_headers(staged: DataFrame) -> DataFrame:
 def bronze_lines(staged: DataFrame) -> DataFrame:
     """Bronze line table: the staged rows unchanged, without run_date."""
     return staged.drop("run_date")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table, or an empty one where the path does not exist yet; other errors fail the job."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(location):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

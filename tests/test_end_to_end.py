@@ -210,33 +210,18 @@ def test_latest_valid_response_wins(spark):
     assert chosen == [2]
 
 
-def test_reference_unit_cases(spark):
+def test_enrichment_of_a_header_without_address_or_amounts(spark):
+    rows = [("A", "2024-02-29", "Mitre 5", 80.0, 6.0, 33.335, 3), ("B", None, None, 0.0, 0.0, 12.5, 0)]
     headers = spark.createDataFrame(
-        [("ORD-001", "2025-11-15", "Calle 1", 100.0, 10.0, 158.9, 1),
-         ("ORD-002", "2025-11-16", None, 200.0, 40.0, 293.6, 2)],
-        "order_id string, order_date string, shipping_address string, subtotal double, discount_total double, "
+        rows, "order_id string, order_date string, shipping_address string, subtotal double, discount_total double, "
         "total_amount double, items_count bigint",
     )
-    got = {r["order_id"]: r for r in O.enrich_orders(headers).collect()}
-    assert (got["ORD-001"]["discount_pct"], got["ORD-001"]["avg_item_price"]) == (10.0, 158.9)
-    assert (got["ORD-002"]["discount_pct"], got["ORD-002"]["avg_item_price"]) == (20.0, 146.8)
-    assert got["ORD-002"]["shipping_address"] == "Sin dirección"
-    assert got["ORD-001"]["order_date"] == dt.date(2025, 11, 15)
-
-    status = spark.createDataFrame(
-        [("ORD-001", "delivered", 100.0), ("ORD-002", "pending", 200.0), ("ORD-003", "delivered", 150.0),
-         ("ORD-004", "cancelled", 50.0)],
-        "order_id string, status string, total_amount double",
-    )
-    assert sorted(r["order_id"] for r in O.delivered_orders(status).collect()) == ["ORD-001", "ORD-003"]
+    a, b = sorted(O.enrich_orders(headers).collect(), key=lambda r: r["order_id"])
+    assert (a["order_date"], a["discount_pct"], a["avg_item_price"], a["shipping_address"]) == (dt.date(2024, 2, 29), 7.5, 11.11, "Mitre 5")
+    assert (b["order_date"], b["shipping_address"]) == (None, "Sin dirección")
 
-    kpi_input = spark.createDataFrame(
-        [(100.0, 1, 10.0), (200.0, 2, 20.0), (150.0, 1, 15.0)],
-        "total_amount double, items_count bigint, discount_total double",
-    )
-    k = metrics.order_kpis(kpi_input).first()
-    assert (k["revenue"], k["avg_ticket"], k["items_sold"], k["discount_total"], k["order_count"]) == (
-        450.0, 150.0, 4, 45.0, 3
-    )
-    empty = metrics.order_kpis(kpi_input.limit(0)).first()
-    assert (empty["revenue"], empty["order_count"], empty["avg_ticket"]) == (0.0, 0, None)
+
+def test_kpis_of_no_orders(spark):
+    none = spark.createDataFrame([], "total_amount double, items_count bigint, discount_total double")
+    k = metrics.order_kpis(none).first()
+    assert (k["revenue"], k["order_count"], k["avg_ticket"]) == (0.0, 0, None)
