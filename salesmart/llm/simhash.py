@@ -193,7 +193,13 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
         keyed.select(F.struct(F.col(id_column).alias("id"), F.col(digest).alias("digest")).alias("key"), F.col(text_column).alias("text")),
         shingle_words, max_bits, id_column="key", text_column="text",
     )
-    kept = saved(grouped.filter("key = component_id").groupBy("key").count(), "kept-documents").select("key.*", "count")
-    found = keyed.join(kept, keyed[id_column].eqNullSafe(kept["id"]) & (keyed[digest] == kept["digest"])).drop(kept["id"]).drop(kept["digest"])
-    single = found.filter("count = 1")
-    return single.unionByName(found.filter("count > 1").dropDuplicates([id_column, digest])).select(*docs.columns)
+    kept_id, kept_digest, copies = (free_name(keyed, name) for name in ("kept_id", "kept_digest", "copies"))
+    kept = saved(
+        grouped.filter("key = component_id")
+        .groupBy("key").agg(F.count("*").alias(copies))
+        .select(F.col("key.id").alias(kept_id), F.col("key.digest").alias(kept_digest), copies),
+        "kept-documents",
+    )
+    found = keyed.join(kept, F.col(id_column).eqNullSafe(F.col(kept_id)) & (F.col(digest) == F.col(kept_digest)))
+    repeated = found.filter(F.col(copies) > 1).dropDuplicates([id_column, digest])
+    return found.filter(F.col(copies) == 1).unionByName(repeated).select(*docs.columns)
