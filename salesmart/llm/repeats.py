@@ -190,7 +190,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, most_surroundings: in
     key = ["id", "digest"]
     same = lambda a, b: a["id"].eqNullSafe(b["id"]) & (a["digest"] == b["digest"])
     anchors = texts.filter(F.length("text") >= length).select(*key, F.inline(_anchors(length)))
-    frequent = anchors.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Saved, so that the join below is a step of its own in which Spark can split a very frequent anchor.
+    frequent = saved(anchors.groupBy("anchor").count().filter("count > 1").select("anchor"), "frequent-anchors")
     places = saved(anchors.join(frequent, "anchor", "left_semi"), "repeated-anchors")
 
     around = saved(
