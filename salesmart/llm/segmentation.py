@@ -9,10 +9,12 @@ the next blank, so each different part is searched once and the best segmentatio
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush, nsmallest
-from itertools import chain
+from itertools import chain, count
+from operator import itemgetter
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -56,18 +58,31 @@ class Segmenter(dict):
         if all(s == int(s) for s in scores):
             scores = [-math.log(min(-s, size) + 2) for s in scores]
         self.pieces = {self.library.id_to_piece(i): (i, s) for i, s in zip(usable, scores)}
-        self.longest = max(map(len, self.pieces))
         self.unknown_score = min(scores) - 10
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.known = {p[:n]: None for p in self.pieces for n in range(1, len(p) + 1)} | self.pieces  # beginnings of pieces lead on
+        self.characters = {p for p in self.pieces if len(p) == 1}
+        self.lattice = ahocorasick.Automaton()
+        for piece, (i, score) in self.pieces.items():
+            self.lattice.add_word(piece, (len(piece), (i,), score))
+        self.lattice.make_automaton()
         self.parts = _LETTERS if all(len(_LETTERS.findall(p)) == 1 for p in self.pieces) else _WORDS
 
     def words(self, text: str) -> list[str]:
         """The words of a text as the library normalizes it, each with the blanks before it."""
         return self.parts.findall(self.library.normalize(text)) if text else []
 
-    def _spelled(self, character: str) -> tuple[int, ...]:
-        return tuple(self.bytes[b] for b in character.encode())
+    def _edges(self, word: str) -> Iterable[tuple[int, tuple[int, tuple[int, ...], float]]]:
+        """All pieces in a word by their last character, each with its length, ids and score.
+
+        A character that is no piece is spelled in bytes.
+        """
+        edges = self.lattice.iter(word)
+        if self.characters.issuperset(word):
+            return edges
+        spelled = [
+            (i, (1, tuple(self.bytes[b] for b in c.encode()), self.unknown_score)) for i, c in enumerate(word) if c not in self.characters
+        ]
+        return sorted([*edges, *spelled], key=itemgetter(0))
 
     def __missing__(self, word: str) -> Best:
         if len(self) > REMEMBERED:
@@ -80,51 +95,35 @@ class Segmenter(dict):
 
         The second best leaves the best path, seen from the end, at the place where another piece is nearest.
         """
-        size, known, pieces = len(word), self.known, self.pieces
-        first = [-math.inf] * (size + 1)
+        size = len(word)
+        first = [0.0] + [-math.inf] * size
         second = [-math.inf] * (size + 1)
         came: list = [None] * (size + 1)
-        first[0] = 0.0
-        for start in range(size):
-            here = first[start]
-            for end in range(start + 1, min(size, start + self.longest) + 1):
-                piece = known.get(word[start:end], False)
-                if piece:
-                    score = here + piece[1]
-                    if score > first[end]:
-                        first[end], second[end], came[end] = score, first[end], (start, piece[0])
-                    elif score > second[end]:
-                        second[end] = score
-                elif piece is False:
-                    break
-            if word[start] not in pieces:
-                end, score = start + 1, here + self.unknown_score
-                first[end], second[end], came[end] = score, first[end], (start, None)
-        ids: list[int] = []
+        for last, edge in self._edges(word):
+            end = last + 1
+            score = first[end - edge[0]] + edge[2]
+            if score > first[end]:
+                first[end], second[end], came[end] = score, first[end], edge
+            elif score > second[end]:
+                second[end] = score
+        path: list[tuple[int, ...]] = []
         loss, place = math.inf, size
         while place:
             loss = min(loss, first[place] - second[place])
-            start, piece = came[place]
-            ids += (piece,) if piece is not None else self._spelled(word[start])[::-1]
-            place = start
-        return tuple(ids[::-1]), first[size], loss
+            length, ids, _ = came[place]
+            path.append(ids)
+            place -= length
+        return tuple(chain.from_iterable(reversed(path))), first[size], loss
 
     def search(self, word: str) -> list[Segmentation]:
         """The n best segmentations of a word, by A* from its end with the forward scores as estimates."""
-        size, known = len(word), self.known
+        size = len(word)
         into: list[list[tuple[int, tuple[int, ...], float]]] = [[] for _ in range(size + 1)]
-        forward = [-math.inf] * (size + 1)
-        forward[0] = 0.0
-        for start in range(size):
-            for end in range(start + 1, min(size, start + self.longest) + 1):
-                piece = known.get(word[start:end], False)
-                if piece:
-                    into[end].append((start, (piece[0],), piece[1]))
-                elif piece is False:
-                    break
-            if word[start] not in self.pieces:
-                into[start + 1].append((start, self._spelled(word[start]), self.unknown_score))
-            forward[start + 1] = max(forward[before] + score for before, _, score in into[start + 1])
+        forward = [0.0] + [-math.inf] * size
+        for last, (length, ids, score) in self._edges(word):
+            start, end = last + 1 - length, last + 1
+            into[end].append((start, ids, score))
+            forward[end] = max(forward[end], forward[start] + score)
         found: list[Segmentation] = []
         order = 0
         open_paths: list = [(-forward[size], 0, size, 0.0, None)]
@@ -152,13 +151,13 @@ class Segmenter(dict):
 
     def _others(self, words: list[str], ways: list[Best], score: float) -> list[dict]:
         """Only the words that lose least by another segmentation can change in the next best ones."""
-        cheapest = nsmallest(self.n - 1, [(way[2], i) for i, way in enumerate(ways) if way[2] < math.inf])
+        cheapest = [c for c in nsmallest(self.n - 1, zip([way[2] for way in ways], count())) if c[0] < math.inf]
         combined: list[tuple[float, tuple]] = [(0.0, ())]
         for _, i in sorted(cheapest, key=lambda c: c[1]):
             best, *others = self.search(words[i])
             changes = [(best[0] - other[0], ((i, other[1]),)) for other in others]
             combined = nsmallest(self.n, [*combined, *((a + b, (*x, *y)) for a, x in combined for b, y in changes)])
-        starts = {i: sum(len(w[0]) for w in ways[:i]) for _, i in cheapest}
+        starts = {i: sum(map(len, [w[0] for w in ways[:i]])) for _, i in cheapest}
         return [
             {
                 "score": score - lost,
@@ -201,7 +200,8 @@ def decode(encoded: DataFrame, model: bytes, ids_column: str, into: str = "text"
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            yield pa.array([None if ids is None else library.decode(ids) for ids in batch.to_pylist()], pa.string())
+            lists = (ids.values.to_numpy(zero_copy_only=False).tolist() if ids.is_valid else None for ids in batch)
+            yield pa.array([None if ids is None else library.decode(ids) for ids in lists], pa.string())
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return encoded.withColumn(into, F.arrow_udf(run, "string")(F.col(ids_column)))
