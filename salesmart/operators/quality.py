@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -43,25 +43,50 @@ def check_not_null(tables: list[tuple[DataFrame, str, str]]) -> DataFrame:
     return reduce(DataFrame.unionByName, [null_rows(df, name, col) for df, name, col in tables])
 
 
-def key_checks(df: DataFrame, table_name: str, column: str) -> DataFrame:
-    """The ``unique`` and ``not_null`` results of one key column, from two small aggregates."""
-    repeated = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.count_if(F.col("_n") > 1).cast("bigint").alias("failures"))
-        .select(F.lit("unique").alias("check_name"), "failures")
+def key_faults(df: DataFrame, column: str) -> DataFrame:
+    """One row: the rows of a table, those with a null key, and the keys that several rows share; one scan."""
+    rows = F.when(F.col(column).isNull(), F.col("_n")).otherwise(0)
+    return df.groupBy(column).agg(F.count(F.lit(1)).alias("_n")).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce(F.sum(rows), F.lit(0)).cast("bigint").alias("null_keys"),
+        F.count_if(F.col(column).isNotNull() & (F.col("_n") > 1)).cast("bigint").alias("repeated_keys"),
     )
-    nulls = df.agg(F.count_if(F.col(column).isNull()).cast("bigint").alias("failures")).select(
-        F.lit("not_null").alias("check_name"), "failures"
-    )
-    return repeated.unionByName(nulls).select(
+
+
+def key_checks(df: DataFrame, table_name: str, column: str) -> DataFrame:
+    """The ``unique`` and ``not_null`` results of one key column."""
+    return key_faults(df, column).select(
         F.lit(table_name).alias("table_name"),
         F.lit(column).alias("column_name"),
-        "check_name",
-        "failures",
-        (F.col("failures") == 0).alias("passed"),
-    )
+        F.expr("stack(2, 'unique', repeated_keys, 'not_null', null_keys) AS (check_name, failures)"),
+    ).withColumn("passed", F.col("failures") == 0)
+
+
+def star_integrity(fact: DataFrame, targets: list[tuple[str, str, DataFrame]]) -> DataFrame:
+    """How many fact rows find no, one or several rows in the tables their keys point to.
+
+    ``targets`` lists key column, table name and table. Both sides are counted per key
+    before they meet, so a key on many rows costs no more than another.
+    """
+
+    def check(key: str, table_name: str, table: DataFrame) -> DataFrame:
+        held = table.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_targets"))
+        used = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).join(held, key, "left")
+        targets = F.coalesce("_targets", F.lit(0))
+
+        def rows(condition) -> Column:
+            return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0)).cast("bigint")
+
+        has_key = F.col(key).isNotNull()
+        return used.agg(
+            rows(~has_key).alias("null_keys"),
+            rows(has_key & (targets == 0)).alias("unmatched"),
+            rows(targets == 1).alias("matched_once"),
+            rows(targets > 1).alias("matched_many"),
+            F.coalesce(F.sum(F.col("_rows") * targets), F.lit(0)).cast("bigint").alias("joined_rows"),
+        ).select(F.lit(key).alias("key_name"), F.lit(table_name).alias("target_table"), "*")
+
+    return reduce(DataFrame.unionByName, [check(*target) for target in targets])
 
 
 def quality_report(tables: list[tuple[DataFrame, str, str]], enabled: bool = True) -> DataFrame:

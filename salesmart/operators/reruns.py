@@ -75,3 +75,34 @@ def response_changes(batches: DataFrame) -> DataFrame:
         "source", "run_date", "previous_response_id", "effective_response_id",
         *[F.col(c).cast("bigint").alias(c) for c in CHANGE_COLUMNS[4:]],
     )
+
+
+def order_status_history(orders: DataFrame) -> DataFrame:
+    """Periods in which the responses of a source gave an order the same status.
+
+    ``orders`` has one row per order of each valid response. If a response lists an order
+    several times, its last place counts; a response that does not list it changes nothing.
+    """
+    seen = (
+        orders.select(
+            "source", "fetched_at", "response_id", "order_pos",
+            F.variant_get(F.col("order"), "$.order_id", "string").alias("order_id"),
+            F.variant_get(F.col("order"), "$.status", "string").alias("status"),
+        )
+        .where("order_id IS NOT NULL")
+        .groupBy("source", "order_id", "fetched_at", "response_id")
+        .agg(F.max(F.struct("order_pos", "status"))["status"].alias("status"))
+    )
+    in_time = Window.partitionBy("source", "order_id").orderBy("fetched_at", "response_id")
+    begins = (F.row_number().over(in_time) == 1) | ~F.col("status").eqNullSafe(F.lag("status").over(in_time))
+    periods = (
+        seen.withColumn("begins", begins.cast("int"))
+        .withColumn("period", F.sum("begins").over(in_time).cast("int"))
+        .groupBy("source", "order_id", "period")
+        .agg(F.min(F.struct("fetched_at", "status")).alias("first"), F.count(F.lit(1)).alias("fetches"))
+    )
+    next_from = F.lead("first.fetched_at").over(Window.partitionBy("source", "order_id").orderBy("period"))
+    return periods.select(
+        "source", "order_id", "period", "first.status", F.col("first.fetched_at").alias("valid_from"),
+        next_from.alias("valid_to"), "fetches",
+    )

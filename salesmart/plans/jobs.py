@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from salesmart.config import new_run_dir, run_start_time
 from salesmart.functions import expressions as X
-from salesmart.operators import metrics, orders, quality, reruns, star
-from salesmart.plans import ingest
+from salesmart.operators import current, customers, metrics, orders, quality, reruns, star
+from salesmart.plans import daily, ingest
 from salesmart.plans.warehouse import Warehouse, build_warehouse as build_all, full_refresh, load_times, table_plans
 from salesmart.sources import responses
 from salesmart.sources import tables as T
@@ -537,6 +537,37 @@ def catchup_missing_days(
     )
 
 
+def star_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the warehouse and report how the keys of the saved fact match the saved tables."""
+    wh = Warehouse.fresh(spark, "warehouse")
+    build_all(wh, T.staged_headers(spark, tables_dir), T.staged_lines(spark, tables_dir))
+    return daily.check_star(wh)
+
+
+def deduplicate_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the staged history without repeated rows and superseded runs to a new area; one report row per order."""
+    headers, lines = T.staged_headers(spark, tables_dir), T.staged_lines(spark, tables_dir)
+    latest = current.latest_runs(headers, lines)
+    area = ingest.StagingArea(spark, new_run_dir(spark, "cleaned"))
+    area.write_all(current.current_rows(headers, latest), current.current_rows(lines, latest))
+    return current.cleaning_report(latest, area.headers(), area.lines())
+
+
+def customer_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every customer by how recently, how often and for how much they bought."""
+    return customers.customer_value(T.staged_headers(spark, tables_dir))
+
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow each month's new customers through the later months."""
+    return customers.customer_cohorts(T.staged_headers(spark, tables_dir))
+
+
+def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods of each order's status over all fetches of its source."""
+    return reruns.order_status_history(_valid_orders(spark, tables_dir))
+
+
 # ------------------------------------------------------------- streaming
 
 

@@ -13,9 +13,8 @@ A refresh over changed run days C then touches only what C can change:
 1. bronze and silver partitions of C are overwritten with the new rows;
 2. each dimension drops the tuples that C's old or new rows carry and adds
    back those still present anywhere in the new silver tables;
-3. fact partitions are recomputed for the line days that pair with C: the
-   days of C themselves and the days of lines whose order id appears in
-   C's old or new headers;
+3. fact rows whose line or header comes from a day in C are replaced; the
+   other rows of the same partitions are written back unchanged;
 4. daily rows are recomputed for every order date whose fact rows changed,
    and monthly rows for the months of those dates.
 
@@ -68,6 +67,11 @@ def _keep_matching(df: DataFrame, keys: DataFrame, cols, key_cols, how: str) ->
     return df.join(k, _null_safe_match(df, k, cols, [f"_k{i}" for i in range(len(cols))]), how)
 
 
+def _by_day(df: DataFrame, part: str) -> DataFrame:
+    """Gather the rows of a day before a write, so that it gets few files; large days are split."""
+    return df.hint("rebalance", F.col(part))
+
+
 class IncrementalWarehouse(Warehouse):
     """A warehouse whose tables carry run-day lineage so replaced days can be merged in place."""
 
@@ -85,7 +89,7 @@ class IncrementalWarehouse(Warehouse):
 
     def _save_partitioned(self, df: DataFrame, name: str) -> None:
         (
-            df.write.mode("overwrite").format("parquet").partitionBy(PARTITION_OF[name])
+            _by_day(df, PARTITION_OF[name]).write.mode("overwrite").format("parquet").partitionBy(PARTITION_OF[name])
             .saveAsTable(self.qualified(name))
         )
 
@@ -100,7 +104,7 @@ class IncrementalWarehouse(Warehouse):
             before = self.spark.conf.get(key, "static")
             self.spark.conf.set(key, "dynamic")
             try:
-                stashed.write.insertInto(self.qualified(name), overwrite=True)
+                _by_day(stashed, part).write.insertInto(self.qualified(name), overwrite=True)
             finally:
                 self.spark.conf.set(key, before)
         empty_view = f"_empty_{uuid.uuid4().hex[:8]}"
@@ -176,23 +180,24 @@ class IncrementalWarehouse(Warehouse):
             rebuilt = getattr(star, dim)(present, loaded_at)
             self.save(self._stash(kept.unionByName(rebuilt)), dim)
 
-        # 3. fact partitions of the line days that pair with the changed days
-        ids = old_headers.select("order_id").unionByName(new_headers.select("order_id")).distinct()
-        paired_days = self.table("silver_items").join(ids, "order_id", "left_semi").select("run_date")
-        line_days = sorted(
-            set(days) | {r["run_date"] for r in paired_days.distinct().collect()}
+        # 3. fact rows whose line or header comes from a changed day; all others stay as they are
+        fact, headers, lines = self.table("fact_sales"), self.table("silver_orders"), self.table("silver_items")
+        changed = F.col("line_run_date").isin(days) | F.col("order_run_date").isin(days)
+        added = self._stash(
+            fact_by_day(lines.where(in_days), headers, loaded_at).unionByName(
+                fact_by_day(lines.where(~in_days), headers.where(in_days), loaded_at)
+            )
         )
-        in_line_days = F.col("line_run_date").isin(line_days)
-        old_fact_dates = self._stash(self.table("fact_sales").where(in_line_days).select("order_date").distinct())
-        new_fact = fact_by_day(
-            self.table("silver_items").where(F.col("run_date").isin(line_days)), self.table("silver_orders"),
-            loaded_at,
+        touched = self._stash(
+            fact.where(changed).select("line_run_date", "order_date")
+            .unionByName(added.select("line_run_date", "order_date")).distinct()
         )
-        self._overwrite_partitions(new_fact, "fact_sales", line_days)
-        new_fact_dates = self.table("fact_sales").where(in_line_days).select("order_date").distinct()
+        line_days = sorted(set(days) | {r["line_run_date"] for r in touched.select("line_run_date").distinct().collect()})
+        kept = fact.where(F.col("line_run_date").isin(line_days) & ~changed)
+        self._overwrite_partitions(kept.unionByName(added), "fact_sales", line_days)
 
         # 4. daily rows of every touched order date, monthly rows of their months
-        dates = self._stash(old_fact_dates.unionByName(new_fact_dates).distinct())
+        dates = touched.select("order_date").distinct()
         fact_of_dates = _keep_matching(self.table("fact_sales"), dates, ["order_date"], ["order_date"], "left_semi")
         daily_kept = _keep_matching(self.table("sales_daily"), dates, ["order_date"], ["order_date"], "left_anti")
         daily = self._stash(daily_kept.unionByName(metrics.sales_daily(fact_of_dates, loaded_at)))

@@ -68,8 +68,8 @@ _NANOS_PER_DAY = 86_400_000_000_000
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 
 
-def _run_date() -> Column:
-    return F.to_date(F.regexp_extract(F.col("_metadata.file_path"), _DAY_IN_NAME, 1))
+def _run_date(file_name: str) -> Column:
+    return F.to_date(F.regexp_extract(F.col(file_name), _DAY_IN_NAME, 1))
 
 
 def _as_date(df: DataFrame, name: str) -> Column:
@@ -83,10 +83,10 @@ def _as_date(df: DataFrame, name: str) -> Column:
     return c.cast("date")
 
 
-def _staged(df: DataFrame, names: dict[str, str], schema: T.StructType) -> DataFrame:
+def _staged(df: DataFrame, names: dict[str, str], schema: T.StructType, file_name: str) -> DataFrame:
     """Rename and cast to the staged schema; a column the files lack becomes null."""
     by_target = {target: source for source, target in names.items()}
-    cols = [_run_date().alias("run_date")]
+    cols = [_run_date(file_name).alias("run_date")]
     for field in schema.fields[1:]:
         source = by_target.get(field.name)
         if source is None or source not in df.columns:
@@ -109,13 +109,40 @@ def read_day_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     while the files are scanned; use ``import_day_files``, which sets it
     for the duration of the copy, unless the session already has it on.
     """
-    headers = _staged(_read(spark, folder, HEADER_PREFIX), HEADER_NAMES, schemas.STAGED_HEADERS)
-    lines = _staged(_read(spark, folder, LINE_PREFIX), LINE_NAMES, schemas.STAGED_LINES)
-    return headers, lines
+    return staged_day_rows(
+        _read(spark, folder, HEADER_PREFIX), _read(spark, folder, LINE_PREFIX), file_name="_metadata.file_path"
+    )
+
+
+def staged_day_rows(headers: DataFrame, lines: DataFrame, file_name: str = "file_name") -> tuple[DataFrame, DataFrame]:
+    """Staged headers and lines from rows with the original column names and the name of their file."""
+    return (
+        _staged(headers, HEADER_NAMES, schemas.STAGED_HEADERS, file_name),
+        _staged(lines, LINE_NAMES, schemas.STAGED_LINES, file_name),
+    )
+
+
+def _days(rows: DataFrame) -> list[dt.date]:
+    return sorted(r["run_date"] for r in rows.select("run_date").distinct().collect() if r["run_date"] is not None)
+
+
+def import_days(area, headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Replace the staged headers of each day that has header rows, and the staged lines of each day that has line rows.
+
+    Returns the imported headers, each with ``line_count``: the lines its run staged for the same order id.
+    """
+    days = _days(headers)
+    area.replace_days(headers, lines, days, line_days=_days(lines))
+    imported = F.col("run_date").isin(days)
+    counts = area.lines().where(imported).groupBy("run_date", "order_id").agg(F.count(F.lit(1)).alias("line_count"))
+    return (
+        area.headers().where(imported).join(counts, ["run_date", "order_id"], "left")
+        .select(*schemas.STAGED_HEADER_COLUMNS, F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"))
+    )
 
 
 def import_day_files(area, folder: str) -> list[dt.date]:
-    """Copy every day of a folder of original day files into ``area``, replacing those days.
+    """Copy a folder of original day files into ``area``; see ``import_days`` for what a file replaces.
 
     Returns the imported run days.
     """
@@ -124,12 +151,8 @@ def import_day_files(area, folder: str) -> list[dt.date]:
     spark.conf.set(_NANOS_AS_LONG, "true")
     try:
         headers, lines = read_day_files(spark, folder)
-        days = sorted(
-            r["run_date"]
-            for r in headers.select("run_date").union(lines.select("run_date")).distinct().collect()
-            if r["run_date"] is not None
-        )
-        area.replace_days(headers, lines, days)
+        import_days(area, headers, lines)
+        days = sorted({*_days(headers), *_days(lines)})
     finally:
         spark.conf.set(_NANOS_AS_LONG, before)
     return days
