@@ -71,6 +71,9 @@ class Segmenter(dict):
         """The words of a text as the library normalizes it, each with the blanks before it."""
         return self.parts.findall(self.library.normalize(text)) if text else []
 
+    def _spelled(self, character: str) -> tuple[int, ...]:
+        return tuple(self.bytes[b] for b in character.encode())
+
     def _edges(self, word: str) -> Iterable[tuple[int, tuple[int, tuple[int, ...], float]]]:
         """All pieces in a word by their last character, each with its length, ids and score.
 
@@ -79,9 +82,7 @@ class Segmenter(dict):
         edges = self.lattice.iter(word)
         if self.characters.issuperset(word):
             return edges
-        spelled = [
-            (i, (1, tuple(self.bytes[b] for b in c.encode()), self.unknown_score)) for i, c in enumerate(word) if c not in self.characters
-        ]
+        spelled = [(i, (1, self._spelled(c), self.unknown_score)) for i, c in enumerate(word) if c not in self.characters]
         return sorted([*edges, *spelled], key=itemgetter(0))
 
     def __missing__(self, word: str) -> Best:
@@ -126,19 +127,19 @@ class Segmenter(dict):
             forward[end] = max(forward[end], forward[start] + score)
         found: list[Segmentation] = []
         order = 0
-        open_paths: list = [(-forward[size], 0, size, 0.0, None)]
+        open_paths: list = [(-forward[size], size, 0, 0.0, None)]
         while open_paths and len(found) < self.n:
-            estimate, _, place, behind, path = heappop(open_paths)
+            _, place, _, behind, path = heappop(open_paths)
             if not place:
                 ids: list[int] = []
                 while path:
                     piece, path = path
                     ids += piece
-                found.append((-estimate, tuple(ids)))
+                found.append((behind, tuple(ids)))
                 continue
             for start, piece, score in into[place]:
-                order += 1  # equal scores keep the order in which they were found
-                heappush(open_paths, (-(behind + score + forward[start]), order, start, behind + score, (piece, path)))
+                order += 1  # of equally good paths the most complete goes on, so that long words with many of them end soon
+                heappush(open_paths, (round(-(behind + score + forward[start]), 6), start, order, behind + score, (piece, path)))
         return found
 
     def encode(self, text: str) -> tuple[list[int], float, list[dict]]:
