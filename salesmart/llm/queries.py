@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from salesmart.config import new_run_dir
 from salesmart.llm import (
-    archives, decontamination, fixity, quality_rules, repeats, segmentation, sharding, simhash, site_quality, token_counts, toxicity,
+    archives, clustering, decontamination, fixity, main_text, quality_rules, repeats, segmentation, sharding, simhash, site_quality,
+    token_alignment, token_counts, toxicity,
 )
 from salesmart.llm.shared import saved
 from salesmart.sources.tables import table_path
@@ -139,3 +140,28 @@ def page_archive_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written.join(damaged, ["archive", "offset"], "left").select(
         F.col("id").alias("page_id"), "archive", "offset", "length", "digest", F.col("damaged").isNull().alias("intact")
     )
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    extracted = main_text.extract_main_text(read(spark, tables_dir, "pages"), into="text")
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary align on every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_tokens(
+        read(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    )
+    side = lambda ids: F.array_join(ids, ",")
+    written = F.array_join(F.transform("groups", lambda g: F.concat(side(g["a"]), F.lit("|"), side(g["b"]))), ";")
+    return aligned.select(
+        "doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), "n_links", "n_best", "count_sum",
+        F.when(F.col("n_a") > 0, F.sha2(written.cast("binary"), 256)).otherwise("").alias("groups_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every usable embedding among forty."""
+    return clustering.cluster_vectors(read(spark, tables_dir, "embeddings"), clusters=40, rounds=5, dimensions=64, seed=2)
