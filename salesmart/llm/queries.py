@@ -154,12 +154,8 @@ def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     aligned = token_alignment.align_tokens(
         read(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
     )
-    side = lambda ids: F.array_join(ids, ",")
-    written = F.array_join(F.transform("groups", lambda g: F.concat(side(g["a"]), F.lit("|"), side(g["b"]))), ";")
-    return aligned.select(
-        "doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), "n_links", "n_best", "count_sum",
-        F.when(F.col("n_a") > 0, F.sha2(written.cast("binary"), 256)).otherwise("").alias("groups_sha256"),
-    )
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
 
 
 def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

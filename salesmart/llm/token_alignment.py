@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +35,11 @@ BLANK = "▁"
 PART = 1 << 20
 #: Parts that are joined at a time.
 JOINED = 8
-#: Bytes of text in a block of documents.
-BLOCK = 4 << 20
+#: Bytes of text in a block of documents, and of texts that are encoded together.
+BLOCK = 2 << 20
+TOGETHER = 1 << 20
 #: Words that a worker remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 Fragment = tuple[bytes, bytes]  # marked ids of both sides, as 32-bit integers
 
@@ -105,11 +107,12 @@ class Aligner(dict):
                 self._learn(new[len(new) // 2 :])
             return
         ends = np.cumsum([len(w.encode()) + 1 for w in new])
-        columns = [
-            np.split(ids.astype(np.int32), np.searchsorted(offsets, ends[:-1]) + 1)
-            for ids, offsets in zip(marked(*encoded), encoded[1::2])
-        ]
-        self.update((word, (a.tobytes(), b.tobytes())) for word, a, b in zip(new, *columns))
+        columns = []
+        for ids, offsets in zip(marked(*encoded), encoded[1::2]):
+            written = ids.astype(np.int32).tobytes()
+            cuts = [0, *((np.searchsorted(offsets, ends) + 1) * 4).tolist()]
+            columns.append([written[first:end] for first, end in zip(cuts, cuts[1:])])
+        self.update(zip(new, zip(*columns)))
 
     def align(self, texts: list[str]) -> list[Fragment | None]:
         """The fragment of each text; None where a tokenizer does not restore it. Empty texts have no tokens."""
@@ -127,10 +130,10 @@ class Aligner(dict):
         return found
 
 
-def _lists(rows: list[bytes]) -> pa.Array:
-    """Lists of 32-bit integers from their bytes."""
-    offsets = np.concatenate(([0], np.cumsum([len(r) // 4 for r in rows], dtype=np.int64)))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+def _together(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring rows that together have about ``limit`` bytes."""
+    borders = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1
+    yield from zip([0, *borders.tolist()], [*borders.tolist(), len(sizes)])
 
 
 def _parts(size: int) -> Column:
@@ -157,23 +160,31 @@ def _fragments(texts: DataFrame, aligner: Callable[[], Aligner]) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, block, size = aligner(), TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            rows = batch.column("text").to_pylist()
-            for first in range(0, len(rows), 200):  # few at a time, for long texts
-                part = rows[first : first + 200]
-                found = own.align([t.decode("utf-8", "replace") for t in part])
-                blocks = []
-                for text in part:
-                    if size > BLOCK:
-                        block, size = block + 1, 0
-                    size += len(text)
-                    blocks.append(block)
-                kept = batch.slice(first, len(part)).drop_columns(["text"])
-                lists = [_lists([f[k] if f else b"" for f in found]) for k in (0, 1)]
-                columns = [*kept.columns, pa.array(blocks, pa.int64()), pa.array([f is not None for f in found]), *lists]
-                yield pa.RecordBatch.from_arrays(columns, [*kept.schema.names, "block", "restored", "a", "b"])
-
-    id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(encode, f"id {id_type}, doc bigint, part int, block bigint, restored boolean, a array<int>, b array<int>")
+            for first, end in _together(pc.binary_length(batch.column("text")).to_numpy(), TOGETHER) if len(batch) else ():
+                rows = batch.slice(first, end - first)
+                texts = [t.decode("utf-8", "replace") for t in rows.column("text").to_pylist()]
+                found = own.align(texts)
+                if size > BLOCK:
+                    block, size = block + 1, 0
+                size += sum(map(len, texts))
+                sides = [pa.array([f[k] if f else b"" for f in found], pa.binary()) for k in (0, 1)]
+                columns = [*rows.drop_columns(["text"]).columns, pa.array([block] * len(found), pa.int64()), pa.array([f is not None for f in found]), *sides]
+                yield pa.RecordBatch.from_arrays(columns, [*rows.schema.names[:-1], "block", "restored", "a", "b"])
+
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in texts.schema if f.name != "text")
+    return texts.mapInArrow(encode, f"{kept}, block bigint, restored boolean, a binary, b binary")
+
+
+def _packed(fragments: DataFrame) -> DataFrame:
+    """Compress fragments, which are written twice: as a table and for the way to their block's counts."""
+
+    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([pa.compress(ids, "zstd", asbytes=True) for ids in batch.to_pylist()], pa.binary())
+
+    pack.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    sides = [c for side in "ab" for c in ((F.length(side) / 4).cast("bigint").alias(f"n_{side}"), F.arrow_udf(pack, "binary")(side).alias(side))]
+    return fragments.select("id", "block", *sides)
 
 
 def _joined(parts: DataFrame) -> DataFrame:
@@ -184,27 +195,37 @@ def _joined(parts: DataFrame) -> DataFrame:
         parts = (
             parts.groupBy("doc", F.floor(F.col("part") / JOINED).cast("int").alias("part"))
             .agg(F.first("id").alias("id"), F.bool_and("restored").alias("restored"), near.alias("near"))
-            .select("id", "doc", "part", "restored", *[F.flatten(f"near.{side}").alias(side) for side in "ab"])
+            .select("id", "doc", "part", "restored", *[F.aggregate(f"near.{side}", F.lit(b""), F.concat).alias(side) for side in "ab"])
         )
         most //= JOINED
-    tokens = [F.when(F.col("restored"), F.col(side)).otherwise(F.array().cast("array<int>")).alias(side) for side in "ab"]
+    tokens = [F.when(F.col("restored"), F.col(side)).otherwise(F.lit(b"")).alias(side) for side in "ab"]
     return parts.select("id", (-1 - F.col("doc")).alias("block"), *tokens)
 
 
+class Written(dict):
+    """How a marked id is written in a list of groups: ids of one side after commas, the sides after ``|``, groups after ``;``."""
+
+    def __missing__(self, key: int) -> str:
+        marked_id, side = divmod(key, 2)
+        text = self[key] = f"{marked_id >> 1}{(',|', ',;')[side][marked_id & 1]}"
+        return text
+
+
 class Links:
-    """All links of some documents, given as fragments one after the other.
+    """All links of some documents, given as packed fragments.
 
     ``keys`` has the two ids of each link, ``times`` how often the link occurs in a group and ``docs`` the document.
     """
 
-    def __init__(self, a: pa.Array, b: pa.Array):
+    def __init__(self, documents: pa.RecordBatch):
+        self.n_a, self.n_b = (documents.column(f"n_{side}").to_numpy() for side in "ab")
         sides = []
-        for fragments in (a, b):
-            tokens = fragments.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        for side, counts in (("a", self.n_a), ("b", self.n_b)):
+            packed = zip(documents.column(side).to_pylist(), (counts * 4).tolist())
+            tokens = np.frombuffer(b"".join([pa.decompress(ids, size, "zstd", asbytes=True) for ids, size in packed]), np.int32).astype(np.int64)
             ends = tokens & 1
             sides.append((tokens >> 1, np.cumsum(ends) - ends))
         self.a, self.b = sides
-        self.n_a, self.n_b = (np.array(fragments.value_lengths().to_pylist(), np.int64) for fragments in (a, b))
         self.groups = int(self.a[1][-1]) + 1 if len(self.a[1]) else 0
         last = np.cumsum(self.n_a)
         closed = np.concatenate(([0], self.a[1] + 1))
@@ -238,14 +259,15 @@ class Links:
         np.add.at(total, self.docs, values)
         return total
 
-    def group_lists(self) -> pa.Array:
+    def written_groups(self, written: Written) -> list[str]:
         """The groups of each document, with the ids of both sides."""
-        lists = []
-        for ids, groups in (self.a, self.b):
-            offsets = np.searchsorted(groups, np.arange(self.groups + 1))
-            lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())))
-        offsets = np.concatenate(([0], self.group_ends))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(lists, ["a", "b"]))
+        (a, in_a), (b, in_b) = self.a, self.b
+        keys = np.empty(len(a) + len(b), np.int64)
+        keys[np.arange(len(a)) + np.searchsorted(in_b, in_a)] = (a * 2 + np.append(in_a[1:] != in_a[:-1], True)) * 2 if len(a) else 0
+        keys[np.arange(len(b)) + np.searchsorted(in_a, in_b, side="right")] = (b * 2 + np.append(in_b[1:] != in_b[:-1], True)) * 2 + 1 if len(b) else 0
+        ends = np.cumsum(self.n_a + self.n_b).tolist()
+        texts = list(map(written.__getitem__, keys.tolist()))
+        return ["".join(texts[first:end])[:-1] for first, end in zip([0, *ends], ends)]
 
 
 def _links_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,12 +276,11 @@ def _links_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         borders = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
         for first, end in zip(borders, borders[1:]):
             if first < end:
-                own = batch.slice(first, end - first)
-                keys, docs = Links(own.column("a"), own.column("b")).documents_by_key()
+                keys, docs = Links(batch.slice(first, end - first)).documents_by_key()
                 yield pa.RecordBatch.from_pydict({"block": np.full(len(keys), blocks[first]), "link": keys, "docs": docs})
 
 
-GROUPS = "array<struct<a: array<int>, b: array<int>>>"
+MEASURES = [("id", None), ("groups", "string"), *((n, "bigint") for n in ("n_groups", "n_a", "n_b", "n_links", "n_best", "count_sum"))]
 
 
 def align_tokens(
@@ -268,9 +289,10 @@ def align_tokens(
     """Align the tokens of a byte-level tokenizer (a) and a SentencePiece tokenizer (b) on every whole text.
 
     Both encode the text after one blank, without special tokens. Each pair of an a and a b token in the same group is a link; its count
-    is the number of documents that hold a link of the same two ids. Returns the id column with ``groups`` (ids of both
-    sides in text order), ``n_a``, ``n_b``, ``n_links``, ``n_best`` (links whose count is the highest of their a id) and
-    ``count_sum`` (counts summed over the links); other columns are not kept, repeated rows are documents of their own.
+    is the number of documents that hold a link of the same two ids. Returns the id column with ``groups`` (such as
+    ``12,5|7;9|3``: the ids a|b of each group in text order), ``n_groups``, ``n_a``, ``n_b``, ``n_links``, ``n_best`` (links
+    whose count is the highest of their a id) and ``count_sum`` (counts summed over the links); other columns are not
+    kept, repeated rows are documents of their own.
     A null or empty text, and one that a tokenizer does not restore byte for byte, has no tokens and no links.
     """
     with open(byte_level_file, encoding="utf-8") as file:
@@ -279,7 +301,7 @@ def align_tokens(
         piece_model = file.read()
     texts = docs.select(F.col(id_column).alias("id"), text_bytes(text_column).alias("text"))
     is_long = F.length("text") > 2 * part
-    short = texts.filter(~is_long).select("id", F.lit(None).cast("bigint").alias("doc"), F.lit(0).alias("part"), "text")
+    short = texts.filter(~is_long)
     long = (
         texts.filter(is_long)
         .select("id", F.monotonically_increasing_id().alias("doc"), _parts(part).alias("parts"))
@@ -288,11 +310,11 @@ def align_tokens(
         .repartition("doc", "part")
     )
     make = lambda: Aligner(byte_level_json, piece_model)
-    whole = saved(_fragments(short, make).select("id", "block", "a", "b"), "token-fragments")
-    joined = saved(_joined(saved(_fragments(long, make), "text-parts")), "joined-fragments")
+    whole = saved(_packed(_fragments(short, make)), "token-fragments")
+    joined = saved(_packed(_joined(saved(_fragments(long, make), "text-parts"))), "joined-fragments")
     aligned = whole.unionByName(joined)
 
-    found = saved(aligned.select("block", "a", "b").mapInArrow(_links_by_block, "block bigint, link bigint, docs bigint"), "links")
+    found = saved(aligned.drop("id").mapInArrow(_links_by_block, "block bigint, link bigint, docs bigint"), "links")
     first_id = F.shiftright("link", 32)
     counts = saved(found.groupBy("link").agg(F.sum("docs").alias("count")), "link-counts")
     highest = counts.groupBy(first_id.alias("a")).agg(F.max("count").alias("highest"))  # no more rows than the vocabulary
@@ -302,17 +324,19 @@ def align_tokens(
     def measure(_key: tuple, texts: pa.Table, counts: pa.Table) -> pa.Table:
         order = np.argsort(counts.column("link").to_numpy())
         keys, count, best = (counts.column(c).to_numpy()[order] for c in ("link", "count", "best"))
-        results = []
-        for batch in texts.select(["id", "a", "b"]).to_batches(max_chunksize=500):
-            links = Links(batch.column("a"), batch.column("b"))
-            at = np.searchsorted(keys, links.keys)
-            sums = [links.sums(v) for v in (links.times, links.times * best[at], links.times * count[at])]
-            columns = [batch.column("id"), links.group_lists(), pa.array(links.n_a), pa.array(links.n_b), *map(pa.array, sums)]
-            results.append(pa.RecordBatch.from_arrays(columns, ["id", "groups", "n_a", "n_b", "n_links", "n_best", "count_sum"]))
+        written, results = Written(), []
+        for batch in texts.to_batches():
+            for first, end in _together(batch.column("n_a").to_numpy(), TOGETHER // 4):
+                rows = batch.slice(first, end - first)
+                links = Links(rows)
+                at = np.searchsorted(keys, links.keys)
+                sums = [links.sums(v) for v in (links.times, links.times * best[at], links.times * count[at])]
+                n_groups = np.diff(links.group_ends, prepend=0)
+                columns = [rows.column("id"), pa.array(links.written_groups(written), pa.string()), *map(pa.array, (n_groups, links.n_a, links.n_b, *sums))]
+                results.append(pa.RecordBatch.from_arrays(columns, [name for name, _ in MEASURES]))
         return pa.Table.from_batches(results)
 
     id_type = docs.schema[id_column].dataType.simpleString()
-    measured = aligned.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        measure, f"id {id_type}, groups {GROUPS}, n_a bigint, n_b bigint, n_links bigint, n_best bigint, count_sum bigint"
-    )
+    schema = ", ".join(f"{name} {kind or id_type}" for name, kind in MEASURES)
+    measured = aligned.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(measure, schema)
     return measured.withColumnRenamed("id", id_column)

@@ -128,12 +128,12 @@ def test_alignment_equals_a_plain_version(spark, files):
     for (a, _), n in counts.items():
         highest[a] = max(n, highest.get(a, 0))
     want = Counter(
-        (i // 2, str(g), len(own), sum(counts[link] == highest[link[0]] for link in own), sum(counts[link] for link in own))
+        (i // 2, ";".join("|".join(",".join(map(str, side)) for side in group) for group in g), len(own), sum(counts[link] == highest[link[0]] for link in own), sum(counts[link] for link in own))
         for i, (g, own) in enumerate(zip(groups, links))
     )
     for part in (token_alignment.PART, 100):  # whole, and long texts in parts
         found = token_alignment.align_tokens(frame, *files, part=part).collect()
-        rows = Counter((r["doc_id"], str([(g["a"], g["b"]) for g in r["groups"]]), r["n_links"], r["n_best"], r["count_sum"]) for r in found)
+        rows = Counter((r["doc_id"], r["groups"], r["n_links"], r["n_best"], r["count_sum"]) for r in found)
         assert rows == want
     assert token_alignment.align_tokens(frame.limit(0), *files).count() == 0
 
