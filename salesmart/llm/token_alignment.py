@@ -36,10 +36,10 @@ PART = 1 << 20
 #: Parts that are joined at a time.
 JOINED = 8
 #: Bytes of text in a block of documents, and of texts that are encoded together.
-BLOCK = 2 << 20
-TOGETHER = 1 << 20
+BLOCK = 8 << 20
+TOGETHER = 1 << 18
 #: Words that a worker remembers before it starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 150_000
 
 Fragment = tuple[bytes, bytes]  # marked ids of both sides, as 32-bit integers
 
@@ -130,9 +130,10 @@ class Aligner(dict):
         return found
 
 
-def _together(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Ranges of neighbouring rows that together have about ``limit`` bytes."""
-    borders = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1
+def _together(sizes: np.ndarray, blocks: np.ndarray | int = 0) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring rows of one block that together have about ``TOGETHER`` bytes."""
+    steps = np.cumsum(sizes, dtype=np.int64) // TOGETHER
+    borders = np.flatnonzero((np.diff(steps) != 0) | (np.diff(blocks + 0 * steps) != 0)) + 1
     yield from zip([0, *borders.tolist()], [*borders.tolist(), len(sizes)])
 
 
@@ -160,7 +161,7 @@ def _fragments(texts: DataFrame, aligner: Callable[[], Aligner]) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, block, size = aligner(), TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            for first, end in _together(pc.binary_length(batch.column("text")).to_numpy(), TOGETHER) if len(batch) else ():
+            for first, end in _together(pc.binary_length(batch.column("text")).to_numpy()) if len(batch) else ():
                 rows = batch.slice(first, end - first)
                 texts = [t.decode("utf-8", "replace") for t in rows.column("text").to_pylist()]
                 found = own.align(texts)
@@ -195,7 +196,7 @@ def _joined(parts: DataFrame) -> DataFrame:
         parts = (
             parts.groupBy("doc", F.floor(F.col("part") / JOINED).cast("int").alias("part"))
             .agg(F.first("id").alias("id"), F.bool_and("restored").alias("restored"), near.alias("near"))
-            .select("id", "doc", "part", "restored", *[F.aggregate(f"near.{side}", F.lit(b""), F.concat).alias(side) for side in "ab"])
+            .select("id", "doc", "part", "restored", *[F.aggregate(f"near.{side}", F.lit(b""), lambda left, right: F.concat(left, right)).alias(side) for side in "ab"])
         )
         most //= JOINED
     tokens = [F.when(F.col("restored"), F.col(side)).otherwise(F.lit(b"")).alias(side) for side in "ab"]
@@ -271,13 +272,25 @@ class Links:
 
 
 def _links_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different links of each block and the number of its documents with each."""
+    block, found = None, []
+
+    def counted() -> pa.RecordBatch:
+        links, at = np.unique(np.concatenate([keys for keys, _ in found]), return_inverse=True)
+        docs = np.zeros(len(links), np.int64)
+        np.add.at(docs, at, np.concatenate([n for _, n in found]))
+        return pa.RecordBatch.from_pydict({"block": np.full(len(links), block), "link": links, "docs": docs})
+
     for batch in batches:
         blocks = batch.column("block").to_numpy()
-        borders = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
-        for first, end in zip(borders, borders[1:]):
-            if first < end:
-                keys, docs = Links(batch.slice(first, end - first)).documents_by_key()
-                yield pa.RecordBatch.from_pydict({"block": np.full(len(keys), blocks[first]), "link": keys, "docs": docs})
+        for first, end in _together(batch.column("n_a").to_numpy() * 4, blocks) if len(batch) else ():
+            if found and blocks[first] != block:
+                yield counted()
+                found = []
+            block = blocks[first]
+            found.append(Links(batch.slice(first, end - first)).documents_by_key())
+    if found:
+        yield counted()
 
 
 MEASURES = [("id", None), ("groups", "string"), *((n, "bigint") for n in ("n_groups", "n_a", "n_b", "n_links", "n_best", "count_sum"))]
@@ -326,7 +339,7 @@ def align_tokens(
         keys, count, best = (counts.column(c).to_numpy()[order] for c in ("link", "count", "best"))
         written, results = Written(), []
         for batch in texts.to_batches():
-            for first, end in _together(batch.column("n_a").to_numpy(), TOGETHER // 4):
+            for first, end in _together(batch.column("n_a").to_numpy() * 4):
                 rows = batch.slice(first, end - first)
                 links = Links(rows)
                 at = np.searchsorted(keys, links.keys)
