@@ -19,6 +19,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -155,8 +156,40 @@ def _parts(size: int) -> Column:
     return F.arrow_udf(cut, "array<string>")(F.col("text").cast("string"))
 
 
+def _pack(fragment: bytes) -> bytes:
+    """Compress a fragment: its ids, in 16 bits where they fit, then its marks as single bits."""
+    tokens = np.frombuffer(fragment, np.int32)
+    ids = tokens >> 1
+    if not len(ids) or ids.max() < 1 << 16:
+        ids = ids.astype(np.uint16)
+    return zstandard.compress(ids.tobytes() + np.packbits(tokens & 1).tobytes(), 3)
+
+
+def _unpack(packed: bytes, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``n`` ids of a fragment and their marks."""
+    written = zstandard.decompress(packed)
+    marks = (n + 7) // 8
+    ids = np.frombuffer(written[: len(written) - marks], np.uint16 if len(written) == 2 * n + marks else np.int32)
+    return ids, np.unpackbits(np.frombuffer(written[len(written) - marks :], np.uint8), count=n)
+
+
 def _fragments(texts: DataFrame, aligner: Callable[[], Aligner]) -> DataFrame:
-    """Encode texts or parts of texts, and number blocks of them."""
+    """Encode parts of texts."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = aligner()
+        for batch in batches:
+            found = own.align([t.decode("utf-8", "replace") for t in batch.column("text").to_pylist()])
+            sides = [pa.array([f[k] if f else b"" for f in found], pa.binary()) for k in (0, 1)]
+            columns = [*batch.drop_columns(["text"]).columns, pa.array([f is not None for f in found]), *sides]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "doc", "part", "restored", "a", "b"])
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(encode, f"id {id_type}, doc bigint, part int, restored boolean, a binary, b binary")
+
+
+def _packed_fragments(texts: DataFrame, aligner: Callable[[], Aligner]) -> DataFrame:
+    """Encode whole texts, number blocks of them and compress their fragments."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, block, size = aligner(), TaskContext.get().partitionId() << 32, 0
@@ -168,20 +201,22 @@ def _fragments(texts: DataFrame, aligner: Callable[[], Aligner]) -> DataFrame:
                 if size > BLOCK:
                     block, size = block + 1, 0
                 size += sum(map(len, texts))
-                sides = [pa.array([f[k] if f else b"" for f in found], pa.binary()) for k in (0, 1)]
-                columns = [*rows.drop_columns(["text"]).columns, pa.array([block] * len(found), pa.int64()), pa.array([f is not None for f in found]), *sides]
-                yield pa.RecordBatch.from_arrays(columns, [*rows.schema.names[:-1], "block", "restored", "a", "b"])
+                columns = [rows.column("id"), pa.array([block] * len(found), pa.int64())]
+                for side in (0, 1):
+                    fragments = [f[side] if f else b"" for f in found]
+                    columns += [pa.array([len(f) // 4 for f in fragments], pa.int64()), pa.array(map(_pack, fragments), pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "block", "n_a", "a", "n_b", "b"])
 
-    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in texts.schema if f.name != "text")
-    return texts.mapInArrow(encode, f"{kept}, block bigint, restored boolean, a binary, b binary")
+    id_type = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(encode, f"id {id_type}, block bigint, n_a bigint, a binary, n_b bigint, b binary")
 
 
 def _packed(fragments: DataFrame) -> DataFrame:
-    """Compress fragments, which are written twice: as a table and for the way to their block's counts."""
+    """Compress the fragments of long texts."""
 
     def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([pa.compress(ids, "zstd", asbytes=True) for ids in batch.to_pylist()], pa.binary())
+            yield pa.array(map(_pack, batch.to_pylist()), pa.binary())
 
     pack.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     sides = [c for side in "ab" for c in ((F.length(side) / 4).cast("bigint").alias(f"n_{side}"), F.arrow_udf(pack, "binary")(side).alias(side))]
@@ -222,10 +257,9 @@ class Links:
         self.n_a, self.n_b = (documents.column(f"n_{side}").to_numpy() for side in "ab")
         sides = []
         for side, counts in (("a", self.n_a), ("b", self.n_b)):
-            packed = zip(documents.column(side).to_pylist(), (counts * 4).tolist())
-            tokens = np.frombuffer(b"".join([pa.decompress(ids, size, "zstd", asbytes=True) for ids, size in packed]), np.int32).astype(np.int64)
-            ends = tokens & 1
-            sides.append((tokens >> 1, np.cumsum(ends) - ends))
+            ids, marks = zip(*map(_unpack, documents.column(side).to_pylist(), counts.tolist()))
+            ends = np.concatenate(marks)
+            sides.append((np.concatenate(ids).astype(np.int64), np.cumsum(ends, dtype=np.int64) - ends))
         self.a, self.b = sides
         self.groups = int(self.a[1][-1]) + 1 if len(self.a[1]) else 0
         last = np.cumsum(self.n_a)
@@ -323,7 +357,7 @@ def align_tokens(
         .repartition("doc", "part")
     )
     make = lambda: Aligner(byte_level_json, piece_model)
-    whole = saved(_packed(_fragments(short, make)), "token-fragments")
+    whole = saved(_packed_fragments(short, make), "token-fragments")
     joined = saved(_packed(_joined(saved(_fragments(long, make), "text-parts"))), "joined-fragments")
     aligned = whole.unionByName(joined)
 
