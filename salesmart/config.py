@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # JSON allows an object to repeat a key.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

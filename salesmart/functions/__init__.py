@@ -1,26 +1 @@
-"""Column expressions shared by every table: rounding, cents, keys, calendar."""
-
-from salesmart.functions.expressions import (
-    DEFAULT_ADDRESS,
-    MONTH_NAMES,
-    REGION_BY_PROVINCE,
-    WEEKDAY_NAMES,
-    CALENDAR_COLUMNS,
-    calendar_columns,
-    calendar_parts,
-    cents,
-    day_type,
-    iso_week,
-    mean_of_cents,
-    month_name,
-    parse_order_date,
-    parse_order_timestamp,
-    province_region,
-    round_half_away,
-    round_half_even,
-    safe_divide,
-    sum_of_cents,
-    surrogate_key,
-    weekday_name,
-    weekday_number,
-)
+"""Column expressions of the order warehouse."""

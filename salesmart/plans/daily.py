@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from salesmart.operators import quality
 from salesmart.plans import ingest
 from salesmart.plans.warehouse import WAREHOUSE_TABLES, Warehouse, build_warehouse
-from salesmart.sources import responses
 
 #: Keys that must be present and unique in the saved tables.
 KEYS = {"silver_orders": "order_key", "silver_items": "item_key", "dim_date": "date_key"}
@@ -59,7 +58,6 @@ def daily_run(
     """
     of_day = batches.where(F.col("run_date") == run_date)
     ingest.stage_days(area, of_day, [run_date], delivered_only=delivered_only)
-    area.replace_rejected(responses.rejected_responses(of_day), [run_date])
     build_warehouse(warehouse, area.headers(), area.lines())
     log.record([run_date])
     return check_tables(warehouse, checks)

@@ -472,9 +472,9 @@ def quarantine_invalid_responses(spark: SparkSession, tables_dir: str) -> DataFr
 # ------------------------------------------------------------ write jobs
 
 
-def build_warehouse(spark: SparkSession, tables_dir: str, loaded_at=None) -> DataFrame:
-    """Rebuild the eleven tables into a new target database; row counts read back."""
-    wh = Warehouse.fresh(spark, "warehouse")
+def build_warehouse(spark: SparkSession, tables_dir: str, loaded_at=None, database: str | None = None) -> DataFrame:
+    """Rebuild the eleven tables in the target ``database`` (default a new one); row counts read back."""
+    wh = Warehouse(spark, database) if database else Warehouse.fresh(spark, "warehouse")
     return build_all(wh, T.staged_headers(spark, tables_dir), T.staged_lines(spark, tables_dir), loaded_at)
 
 
@@ -526,10 +526,15 @@ DEFAULT_CATCHUP_START = dt.date(2025, 10, 1)
 
 
 def catchup_missing_days(
-    spark: SparkSession, tables_dir: str, start: dt.date = DEFAULT_CATCHUP_START, end: dt.date | None = None
+    spark: SparkSession, tables_dir: str, start: dt.date = DEFAULT_CATCHUP_START, end: dt.date | None = None,
+    root: str | None = None,
 ) -> DataFrame:
-    """Stage the days since ``start`` without a successful run, recording each load."""
-    root = new_run_dir(spark, "catchup")
+    """Stage the days since ``start`` without a successful run, recording each load.
+
+    ``root`` keeps the staged days and the record of loads from call to call: days loaded once are not loaded
+    again. By default both are new.
+    """
+    root = root or new_run_dir(spark, "catchup")
     area = ingest.StagingArea(spark, root + "/staging")
     log = ingest.RunLog(spark, root + "/run_log")
     return ingest.catchup_missing_days(

@@ -24,14 +24,6 @@ def _cents(x: str) -> str:
     return f"CAST(round({x} * 100, 0) AS BIGINT)"
 
 
-def _sum_cents(x: str) -> str:
-    return f"(CAST(sum({_cents(x)}) AS DOUBLE) / 100)"
-
-
-def _mean_cents(x: str) -> str:
-    return f"(round(CAST(sum({_cents(x)}) AS DOUBLE) / count({_cents(x)}), 0) / 100)"
-
-
 _TS = r"'^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)'"
 
 
@@ -59,30 +51,6 @@ DATE_KEYS_CTE = f"""
 dim_date AS (SELECT {_key('d')} AS date_key, d AS order_date FROM (SELECT DISTINCT order_date AS d FROM staged_orders))"""
 
 
-SALES_DAILY_CTE = f"""
-sales_daily AS (
-  SELECT f.order_date, dd.year, dd.month, dd.month_name, dd.day, dd.weekday_name, dd.day_type, dd.iso_week,
-    dd.quarter, f.order_count, f.unique_customers, f.units_sold, f.revenue, f.avg_ticket, f.discount_total,
-    f.avg_discount_pct, f.shipping_total
-  FROM (
-    SELECT order_date, count(DISTINCT order_id) AS order_count, count(DISTINCT customer_id) AS unique_customers,
-      CAST(sum(quantity) AS BIGINT) AS units_sold, {_sum_cents('line_total')} AS revenue,
-      {_mean_cents('order_total')} AS avg_ticket, {_sum_cents('discount_amount')} AS discount_total,
-      {_mean_cents('discount_percentage')} AS avg_discount_pct, {_sum_cents('shipping_cost')} AS shipping_total
-    FROM fact_sales GROUP BY order_date) f
-  LEFT JOIN dim_date dd ON f.order_date = dd.order_date)"""
-
-SALES_MONTHLY_CTE = f"""
-sales_monthly AS (
-  SELECT year, month, month_name, quarter, CAST(sum(order_count) AS BIGINT) AS order_count,
-    CAST(sum(unique_customers) AS BIGINT) AS customer_days, CAST(sum(units_sold) AS BIGINT) AS units_sold,
-    {_sum_cents('revenue')} AS revenue, {_mean_cents('avg_ticket')} AS avg_ticket,
-    {_sum_cents('discount_total')} AS discount_total, {_mean_cents('avg_discount_pct')} AS avg_discount_pct,
-    count(DISTINCT order_date) AS sales_days,
-    round(CAST(sum({_cents('revenue')}) AS DOUBLE) / nullif(count(DISTINCT order_date), 0), 0) / 100
-      AS avg_daily_revenue
-  FROM sales_daily GROUP BY year, month, month_name, quarter)"""
-
 # ------------------------------------------------------------- queries
 
 BRONZE_ORDERS = "SELECT * EXCLUDE (run_date) FROM staged_orders"
@@ -90,7 +58,6 @@ BRONZE_ITEMS = "SELECT * EXCLUDE (run_date) FROM staged_items"
 
 SILVER_ORDERS = f"WITH {SILVER_ORDERS_CTE} SELECT * FROM silver_orders"
 SILVER_ITEMS = f"WITH {SILVER_ITEMS_CTE} SELECT * FROM silver_items"
-DIM_DATE = f"WITH {DATE_KEYS_CTE} SELECT * FROM dim_date"
 
 DIM_CUSTOMER = f"""
 SELECT {_key('customer_id')} AS customer_key, customer_id, shipping_province AS main_province,
@@ -516,7 +483,6 @@ REFERENCE_SQL = {
     "bronze_items": BRONZE_ITEMS,
     "silver_orders": SILVER_ORDERS,
     "silver_items": SILVER_ITEMS,
-    "dim_date": DIM_DATE,
     "dim_customer": DIM_CUSTOMER,
     "dim_product": DIM_PRODUCT,
     "order_kpis": ORDER_KPIS,

@@ -8,8 +8,9 @@ Tables of one dependency level are saved as concurrent Spark jobs, so the
 small dimension jobs share the cluster with the fact instead of waiting
 for it.
 
-Tables are ordinary catalog tables of Parquet files in a target database;
-saving replaces a table's earlier contents, so reruns never append.
+Tables are ordinary catalog tables of Parquet files in a target database.
+Saving writes the rows to a new folder first and then points the table to it,
+so reruns never append and a save that fails leaves the earlier table as it was.
 """
 
 from __future__ import annotations
@@ -67,10 +68,27 @@ class Warehouse:
         return f"`{self.database}`.`{name}`"
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return the saved table."""
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.qualified(name))
+        """Replace table ``name`` with ``df`` and return the saved table.
+
+        The folders of earlier contents stay, so that queries that still read them can end.
+        """
+        place = self.spark.catalog.getDatabase(self.database).locationUri
+        path = f"{place}/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        if self.spark.catalog.tableExists(self.qualified(name)) and self._same_columns(name, df):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(self.qualified(name))
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self.spark.catalog.createTable(self.qualified(name), path, "parquet", df.schema)
         return self.table(name)
 
+    def _same_columns(self, name: str, df: DataFrame) -> bool:
+        """Whether the table has the columns of ``df`` and no partitions, so that it only needs another folder."""
+        columns = self.spark.catalog.listColumns(self.qualified(name))
+        have = [(c.name, c.dataType) for c in columns]
+        return have == [(f.name, f.dataType.simpleString()) for f in df.schema] and not any(c.isPartition for c in columns)
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 

@@ -12,10 +12,10 @@ Options:
 ``sources``      comma-separated base URLs (default: the ``API_BASE_URL`` environment variable)
 ``start``/``end`` inclusive run dates, ``yyyy-MM-dd``
 ``dates``        comma-separated run dates instead of a range (e.g. the days a catch-up needs)
-``limit``        orders requested per day (default 20)
+``limit``        orders requested per day (default all; an answer that reaches the limit fails the job)
 ``timeout``      seconds per request (default 30)
 ``retries``      extra attempts on a network error (default 1)
-``url``          request template (default ``{base}/orders?fecha={date}&limit={limit}``); a ``file://``
+``url``          request template (default ``{base}/orders?fecha={date}``, with the limit if there is one); a ``file://``
                  template reads a folder mirroring the service, where a missing file answers 404
 
 Usage::

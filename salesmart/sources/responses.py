@@ -128,14 +128,31 @@ def order_flags(orders: Column) -> Column:
     return F.transform(orders, _order_flags)
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _only_document(body: Column, kind: str, closing: Column, is_closing) -> Column:
+    """The one JSON document that a body consists of, read as ``kind``; null when the body is anything else.
+
+    The body is read as the first element of an array that ends with ``closing``, an element made from a hash of the
+    body. Text after the document breaks the array, further documents lengthen it, and a body that closes
+    the array itself lacks the hash.
+    """
+    elements = F.from_json(F.concat(F.lit("["), body, F.lit(", "), closing, F.lit("]")), f"array<{kind}>", _STRICT)
+    return _let(elements, lambda e: F.when((F.size(e) == 2) & is_closing(F.get(e, F.lit(1))), F.get(e, F.lit(0))))
+
+
 def parsed_orders(body: Column) -> Column:
     """The ``orders`` array of a JSON object, one value per order; null where there is none."""
-    document = F.from_json(body, "struct<orders: array<variant>>")
-    return F.when(body.rlike(r"^\s*\{"), document["orders"])
+    end = F.md5(body)
+    closing = F.concat(F.lit('{"end": "'), end, F.lit('"}'))
+    return _only_document(body, "struct<orders: array<variant>, end: string>", closing, lambda last: last["end"] == end)["orders"]
 
 
 def _is_json(body: Column) -> Column:
-    return F.get_json_object(body, "$").isNotNull() | F.coalesce(F.trim(body) == "null", F.lit(False))
+    end = F.md5(body)
+    text = _only_document(body, "string", F.concat(F.lit('"'), end, F.lit('"')), lambda last: last == end)
+    return text.isNotNull() | F.coalesce(F.trim(body) == "null", F.lit(False))
 
 
 def rejection_reason(http_status: Column, body: Column, orders: Column, flags: Column) -> Column:
@@ -168,9 +185,9 @@ def checked_responses(batches: DataFrame) -> DataFrame:
     """Every response with its parsed ``orders`` array and a ``reason`` (null when valid).
 
     Stored copies are equal rows, so any copy will do. They are dropped before parsing, which
-    also deals the bodies evenly over the tasks. JSON allows an object to repeat a key; its last value counts.
+    also deals the bodies evenly over the tasks. Where an order or item repeats a key, its last value counts if
+    the session allows repeated keys (``salesmart.config.RECOMMENDED_SETTINGS``); otherwise the response is rejected.
     """
-    batches.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = _computed_once(batches.dropDuplicates(["response_id"]), orders=parsed_orders(F.col("body")))
     parsed = _computed_once(parsed, _flags=order_flags(F.col("orders")))
     checked = _computed_once(
@@ -186,15 +203,23 @@ def valid_responses(batches: DataFrame) -> DataFrame:
 
 def rejected_responses(batches: DataFrame) -> DataFrame:
     """Every distinct response the strict parser rejects, with the first reason that applies."""
-    return (
-        checked_responses(batches)
-        .where(F.col("reason").isNotNull())
-        .select("response_id", "source", "run_date", "fetched_at", "http_status", "reason")
+    return rejected(checked_responses(batches))
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    """The rejected ones of checked responses."""
+    return checked.where(F.col("reason").isNotNull()).select(
+        "response_id", "source", "run_date", "fetched_at", "http_status", "reason"
     )
 
 
 def effective_responses(batches: DataFrame) -> DataFrame:
-    """The valid response with the latest fetched_at (ties: larger id) per (source, run_date).
+    """The valid response with the latest fetched_at (ties: larger id) per (source, run_date)."""
+    return latest_valid(checked_responses(batches))
+
+
+def latest_valid(checked: DataFrame) -> DataFrame:
+    """The effective ones of checked responses.
 
     ``row_number() = 1`` lets Spark keep only each task's best response per
     (source, run_date) before the shuffle, so a source-day with very many
@@ -202,8 +227,7 @@ def effective_responses(batches: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("source", "run_date").orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
     return (
-        checked_responses(batches)
-        .where(F.col("reason").isNull())
+        checked.where(F.col("reason").isNull())
         .drop("reason")
         .withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)

@@ -36,7 +36,7 @@ def test_top_k_windows_limit_groups_before_the_shuffle(spark, sf001):
 
 def test_responses_are_parsed_once(spark, sf001):
     plan = _plan(jobs.order_headers(spark, sf001))
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json(ArrayType(StructType(StructField(orders") == 1
 
 
 def test_no_join_to_the_date_dimension(spark, sf001):
@@ -78,19 +78,3 @@ def test_hot_order_id_is_split_by_the_skew_join(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
-
-
-def test_bodies_are_spread_only_when_the_input_has_few_splits(spark):
-    from salesmart.sources import responses
-    from tests import orders_fixture as fx
-
-    # Made-up stored responses: the same small body under many ids.
-    rows = fx.batches_rows(fx.worked_orders()) * 20
-    rows = [(i,) + r[1:] for i, r in enumerate(rows)]
-    cores = spark.sparkContext.defaultParallelism
-    few = fx.batches(spark, rows).coalesce(1)
-    many = fx.batches(spark, rows).repartition(cores * 2)
-    assert "RoundRobinPartitioning" in _plan(responses.checked_responses(few))
-    # The input's own repartition is the only one: nothing is added.
-    assert _plan(responses.checked_responses(many)).count("RoundRobinPartitioning") == 1
-    assert responses.checked_responses(few).where("reason IS NULL").count() == len(rows)

@@ -87,3 +87,27 @@ def test_reasons_match_the_sql_statement_on_damaged_responses(spark):
     # The damage reaches every outcome.
     assert set(want.values()) == {None, "http_status", "malformed_json", "missing_orders", "missing_key",
                                   "items_not_array", "bad_type"}
+
+
+def test_a_body_must_be_one_json_document(spark):
+    # Made-up bodies: text around a document, several documents, and ones that try to close the array they are read in.
+    reasons = {
+        '{"orders": []}': None,
+        ' {"orders": []}\n': None,
+        '{"orders": []} xyz': "malformed_json",
+        '{"orders": []}{"orders": []}': "malformed_json",
+        '{"orders": []}, {"orders": []}': "malformed_json",
+        "{'orders': []}": "malformed_json",
+        '{"orders": []}]': "malformed_json",
+        '{"orders": []}, {"end": "1"}]': "malformed_json",
+        '{"orders": [NaN]}': "malformed_json",
+        "": "malformed_json",
+        "null": "missing_orders",
+        "[]": "missing_orders",
+        "3": "missing_orders",
+        '{"orders": {}}': "missing_orders",
+    }
+    stamp = dt.datetime(2025, 1, 2)
+    rows = [(i, "s", dt.date(2025, 1, 1), stamp, 200, body) for i, body in enumerate(reasons)]
+    checked = responses.checked_responses(spark.createDataFrame(rows, schemas.ORDER_BATCHES)).collect()
+    assert {r["response_id"]: r["reason"] for r in checked} == dict(enumerate(reasons.values()))
