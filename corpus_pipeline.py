@@ -28,16 +28,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur more than once; all documents stay.
+    """Cut passages of about fifty words or more that occur more than once; all documents stay.
 
     A cut can fall inside a character, whose other bytes then go too.
     """
     found = free_name(docs, "cleaned")
-    cleaned = repeats.remove_repeats(docs, into=found, length=400)
-    left = F.regexp_replace(F.make_valid_utf8(F.col(found)["kept"].cast("string")), "�", "")
+    cleaned = repeats.remove_repeats(docs, into=found, length=queries.PASSAGE_BYTES)
     changed = F.col(found)["n_removed"] > 0
-    text = cleaned.withColumn("text", F.when(changed, left).otherwise(F.col("text")))
-    return text.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))).drop(found)
+    text = cleaned.withColumn("text", F.when(changed, repeats.kept_text(F.when(changed, F.col(found)["kept"]))).otherwise(F.col("text")))
+    n_chars = F.when(changed, F.length("text").cast("int")).otherwise(F.col("n_chars"))
+    return text.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).drop(found)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ from salesmart.sources.tables import table_path
 
 SHARDS = 24
 MAX_TOKENS = 2048
+#: Least size of a repeated passage, about fifty short words.
+PASSAGE_BYTES = 240
 #: Score from which a document counts as toxic.
 TOXIC_SCORE = 0.3
 #: Probability of being good from which a document is kept.
@@ -92,14 +94,19 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Remove from every document the bytes inside 400-byte strings that also start elsewhere, and describe what stays."""
-    cleaned = repeats.remove_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"), into="cleaned", length=400)
+    """Remove from every document the bytes inside 400-byte strings that also start elsewhere, and describe what stays.
+
+    ``n_shared`` also counts the bytes of shorter repeats, such as a passage of fifty words.
+    """
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    cleaned = repeats.remove_repeats(docs, into="cleaned", length=400, shorter=PASSAGE_BYTES)
     return cleaned.select(
         "doc_id",
         F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
         "cleaned.n_removed",
         "cleaned.n_spans",
         F.sha2("cleaned.kept", 256).alias("kept_sha256"),
+        "cleaned.n_shared",
     )
 
 

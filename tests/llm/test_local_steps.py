@@ -47,7 +47,7 @@ def test_repeated_words_equal_a_plain_count():
 def test_column_wise_sorting_finds_equal_strings():
     rng = np.random.default_rng(5)
     texts = rng.integers(0, 2, (14, 30)).astype(np.uint8)
-    found = repeats.repeated_columns(texts, 5)
+    found = repeats.common_columns(texts, 10) >= 5
     for start in range(10):
         strings = [texts[start : start + 5, k].tobytes() for k in range(30)]
         assert found[start].tolist() == [strings.count(s) > 1 for s in strings]

@@ -25,6 +25,7 @@ def docs(spark):
     rng = random.Random(1)
     base, passage = _words(rng, 120), _words(rng, 70)
     rows = [(1, base), (2, base), (2, base), (3, None), (4, ""), (None, _words(rng, 30)), (5, passage + " " + _words(rng, 50)), (6, _words(rng, 40) + " é " + passage)]
+    rows += [(9, passage[50:350] + _words(rng, 30))]
     rows += [(7, base + " end"), (8, _words(rng, 20000))]
     frame = spark.createDataFrame([(i, t, None if i == 3 else "en", None if i == 4 else "s", len(t or ""), 0, 0) for i, t in rows], DOCS)
     return frame.repartition(3)
@@ -41,19 +42,22 @@ def test_shards_are_contiguous_and_balanced(docs):
 
 
 def test_repeats_equal_a_plain_search(docs):
-    length = 400
+    length, shorter = 400, 250
+    docs = docs.withColumn("span_id", F.lit(1)).withColumn("span_list", F.lit(2))
     rows = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.collect()]
-    starts = Counter(t[i : i + length] for _, t in rows for i in range(len(t) - length + 1))
-    want = []
-    for doc_id, text in rows:
-        gone = np.zeros(len(text), bool)
-        for i in range(len(text) - length + 1):
-            if starts[text[i : i + length]] > 1:
-                gone[i : i + length] = True
-        want.append((str(doc_id), bytes(np.frombuffer(text, np.uint8)[~gone])))
+    covered = []
+    for size in (length, shorter):
+        starts = Counter(hash(t[i : i + size]) for _, t in rows for i in range(len(t) - size + 1))
+        covered.append([np.zeros(len(text), bool) for _, text in rows])
+        for gone, (_, text) in zip(covered[-1], rows):
+            for i in range(len(text) - size + 1):
+                if starts[hash(text[i : i + size])] > 1:
+                    gone[i : i + size] = True
+    want = [(str(i), bytes(np.frombuffer(text, np.uint8)[~gone]), int(near.sum())) for (i, text), gone, near in zip(rows, *covered)]
+    assert any(w[2] > len(t) - len(w[1]) for w, (_, t) in zip(want, rows))  # some repeats are only long enough for the shorter length
     for most in (5000, 0):  # sorted in collections, and counted by hash
-        found = repeats.remove_repeats(docs, into="cleaned", length=length, most_surroundings=most).collect()
-        assert sorted((str(r["doc_id"]), bytes(r["cleaned"]["kept"])) for r in found) == sorted(want)
+        found = repeats.remove_repeats(docs, into="cleaned", length=length, shorter=shorter, most_surroundings=most).collect()
+        assert sorted((str(r["doc_id"]), bytes(r["cleaned"]["kept"]), r["cleaned"]["n_shared"]) for r in found) == sorted(want)
 
 
 def test_near_duplicates_equal_all_pairs(spark, docs):
