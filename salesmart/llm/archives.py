@@ -10,15 +10,20 @@ from collections.abc import Iterator
 from hashlib import sha256
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 VERSION = "WARC/1.0"
 RECORD_END = "\r\n\r\n"
-RECORDS = "archive int, offset bigint, length bigint, digest string"
+RECORDS = "archive bigint, offset bigint, length bigint, digest string"
 _FIRST_LINE = f"{VERSION}\r\n".encode()
 _CHUNK = 1 << 20
+#: Bytes of records in an archive before the next one begins.
+ARCHIVE_BYTES = 1 << 30
 
 
 def _record(url: Column, body: Column, number: Column, archived_at: dt.datetime) -> Column:
@@ -38,22 +43,33 @@ def _record(url: Column, body: Column, number: Column, archived_at: dt.datetime)
     return F.concat(lines, F.lit(RECORD_END), body)
 
 
-def page_records(pages: DataFrame, archived_at: dt.datetime, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
+def page_records(
+    pages: DataFrame, archived_at: dt.datetime, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
+    archive_bytes: int = ARCHIVE_BYTES,
+) -> DataFrame:
     """One WARC record per page, with its ``archive`` and its ``position`` there.
 
-    Each input task fills one archive, so archives are about as large as input splits. The numbers depend on the
-    splits: save the result before using it twice. A null page has an empty body; repeated rows are records of their own.
+    Each input task fills one archive after the other; one ends when its records have ``archive_bytes`` bytes. The numbers depend on
+    the splits: save the result before using it twice. A null page has an empty body; repeated rows are records of their own.
     """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, total = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            ends = total + np.cumsum(pc.binary_length(batch.column("record")).to_numpy(), dtype=np.int64)
+            archives = first + np.concatenate(([total], ends[:-1])) // archive_bytes if len(batch) else ends
+            total = int(ends[-1]) if len(batch) else total
+            yield pa.RecordBatch.from_arrays([pa.array(archives, pa.int64()), *batch.columns], ["archive", *batch.schema.names])
+
     numbered = pages.select(
         F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.coalesce(html_column, F.lit("")).alias("body"),
         F.monotonically_increasing_id().alias("number"),
     )
-    return numbered.select(
-        "id",
-        F.shiftright("number", 33).cast("int").alias("archive"),
-        F.col("number").bitwiseAND(F.lit((1 << 33) - 1)).alias("position"),
-        _record(F.col("url"), F.col("body"), F.col("number"), archived_at).alias("record"),
+    records = numbered.select(
+        "id", F.col("number").alias("position"), _record(F.col("url"), F.col("body"), F.col("number"), archived_at).alias("record")
     )
+    id_type = records.schema["id"].dataType.simpleString()
+    return records.mapInArrow(deal, f"archive bigint, id {id_type}, position bigint, record string")
 
 
 def write_archives(records: DataFrame, path: str) -> None:
@@ -117,7 +133,7 @@ def _hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             offsets, lengths, digests = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([archive.as_py()] * len(rows), pa.int32()), pa.array(offsets, pa.int64()),
+                    pa.array([archive.as_py()] * len(rows), pa.int64()), pa.array(offsets, pa.int64()),
                     pa.array(lengths, pa.int64()), pa.array(digests, pa.string()),
                 ],
                 ["archive", "offset", "length", "digest"],
@@ -127,4 +143,4 @@ def _hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def stored_hashes(spark: SparkSession, path: str) -> DataFrame:
     """Read the archives that ``write_archives`` put under a path and hash their records anew."""
     files = spark.read.format("binaryFile").load(path)
-    return files.select(F.col("archive").cast("int"), "content").mapInArrow(_hash_files, RECORDS)
+    return files.select(F.col("archive").cast("bigint"), "content").mapInArrow(_hash_files, RECORDS)

@@ -18,6 +18,8 @@ from salesmart.sources.tables import table_path
 
 SHARDS = 24
 MAX_TOKENS = 2048
+#: Date of all archived pages, which have none of their own; the same pages then give the same archives.
+PAGES_FETCHED = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 #: Least size of a repeated passage, about fifty short words.
 PASSAGE_BYTES = 240
 #: Score from which a document counts as toxic.
@@ -126,20 +128,19 @@ def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
     encoded = segmentation.encode(read(spark, tables_dir, "documents").select("doc_id", "text"), model, into="found", n=3)
-    decoded = segmentation.decode(encoded, model, "found.ids", into="decoded")
-    return decoded.select(
+    return encoded.select(
         "doc_id",
         F.size("found.ids").cast("long").alias("n_tokens"),
         "found.ids",
         "found.score",
         "found.others",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
+        "found.restored",
     )
 
 
-def page_archive_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def page_archive_audit(spark: SparkSession, tables_dir: str, archived_at: dt.datetime = PAGES_FETCHED) -> DataFrame:
     """Store all pages as WARC archives, read the files back and tell for every record whether it is intact."""
-    records = saved(archives.page_records(read(spark, tables_dir, "pages"), dt.datetime.now(dt.timezone.utc)), "page-records")
+    records = saved(archives.page_records(read(spark, tables_dir, "pages"), archived_at), "page-records")
     path = new_run_dir(spark, "archives")
     archives.write_archives(records, path)
     written = saved(archives.record_hashes(records), "written-records")

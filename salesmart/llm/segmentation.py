@@ -34,7 +34,7 @@ REMEMBERED = 300_000
 _CHANGES = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32()), ("ids", pa.list_(pa.int32()))]))
 _OTHERS = pa.list_(pa.struct([("score", pa.float64()), ("changes", _CHANGES)]))
 ENCODED = (
-    "struct<ids: array<int>, score: double, "
+    "struct<ids: array<int>, score: double, restored: boolean, "
     "others: array<struct<score: double, changes: array<struct<first: int, end: int, ids: array<int>>>>>>"
 )
 
@@ -60,6 +60,8 @@ class Segmenter(dict):
         self.pieces = {self.library.id_to_piece(i): (i, s) for i, s in zip(usable, scores)}
         self.unknown_score = min(scores) - 10
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.spelling = {i: piece.encode() for piece, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        self.changed: set[str] = set()  # words that their own ids don't spell
         self.characters = {p for p in self.pieces if len(p) == 1}
         self.lattice = ahocorasick.Automaton()
         for piece, (i, score) in self.pieces.items():
@@ -89,6 +91,8 @@ class Segmenter(dict):
         if len(self) > REMEMBERED:
             self.clear()
         found = self[word] = self.best(word)
+        if b"".join(map(self.spelling.__getitem__, found[0])) != word.encode():
+            self.changed.add(word)
         return found
 
     def best(self, word: str) -> Best:
@@ -142,13 +146,17 @@ class Segmenter(dict):
                 heappush(open_paths, (round(-(behind + score + forward[start]), 6), start, order, behind + score, (piece, path)))
         return found
 
-    def encode(self, text: str) -> tuple[list[int], float, list[dict]]:
-        """Ids and score of the best segmentation, and the next best as changes to it."""
+    def encode(self, text: str) -> tuple[list[int], float, bool, list[dict]]:
+        """Ids and score of the best segmentation, whether it decodes to the text, and the next best as changes to it.
+
+        Ids decode word by word; the first blank is no part of the text.
+        """
         words = self.words(text)
         ways = list(map(self.__getitem__, words))
         ids = list(chain.from_iterable([w[0] for w in ways]))
         score = sum([w[1] for w in ways])
-        return ids, score, self._others(words, ways, score) if self.n > 1 else []
+        restored = "".join(words).replace(BLANK, " ")[1:] == text and self.changed.isdisjoint(words)
+        return ids, score, restored, self._others(words, ways, score) if self.n > 1 else []
 
     def _others(self, words: list[str], ways: list[Best], score: float) -> list[dict]:
         """Only the words that lose least by another segmentation can change in the next best ones."""
@@ -171,8 +179,9 @@ class Segmenter(dict):
 def encode(docs: DataFrame, model: bytes, into: str, n: int = 3, text_column: str = "text") -> DataFrame:
     """Add a column ``into`` with the ``n`` best segmentations of each whole text.
 
-    It holds ``ids`` and ``score`` of the best one, and ``others``: the next best, each with its score and the ranges of
-    ``ids`` that other pieces replace. Characters without a piece are spelled in bytes. A null or empty text has no ids.
+    It holds ``ids`` and ``score`` of the best one, ``restored`` (whether it decodes to the very text), and ``others``: the
+    next best, each with its score and the ranges of ``ids`` that other pieces replace. For a vocabulary made by merging, the
+    best ids are those of the best score and can differ from the ones that the merges give. Characters without a piece are spelled in bytes. A null or empty text has no ids.
     ``model`` is the content of a SentencePiece model file; no begin or end tokens are added.
     """
     if into in docs.columns:
@@ -181,14 +190,16 @@ def encode(docs: DataFrame, model: bytes, into: str, n: int = 3, text_column: st
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         segmenter = Segmenter(model, n)
         for batch in texts:
-            ids, scores, others = [], [], []
+            ids, scores, restored, others = [], [], [], []
             for text in batch:
                 own = segmenter.encode(text.as_py().decode("utf-8", "replace"))
                 ids.append(np.array(own[0], np.int32))
                 scores.append(own[1])
-                others.append(own[2])
+                restored.append(own[2])
+                others.append(own[3])
             yield pa.StructArray.from_arrays(
-                [pa.array(ids, pa.list_(pa.int32())), pa.array(scores, pa.float64()), pa.array(others, _OTHERS)], ["ids", "score", "others"]
+                [pa.array(ids, pa.list_(pa.int32())), pa.array(scores, pa.float64()), pa.array(restored), pa.array(others, _OTHERS)],
+                ["ids", "score", "restored", "others"],
             )
 
     run.__annotations__ = {"texts": Iterator[pa.Array], "return": Iterator[pa.Array]}

@@ -114,7 +114,11 @@ def test_rules_and_counts_keep_all_rows(docs, tokenizers_dir):
 def test_segmentations_decode_to_the_text(docs, tokenizers_dir):
     with open(f"{tokenizers_dir}/piece_bpe_32k.model", "rb") as file:
         model = file.read()
-    found = segmentation.decode(segmentation.encode(docs, model, into="found"), model, "found.ids", into="back")
+    odd = docs.unionByName(docs.limit(1).withColumn("text", F.lit("a blank as ▁ is read as a space")))
+    found = segmentation.decode(segmentation.encode(odd, model, into="found"), model, "found.ids", into="back")
+    same = F.col("back").eqNullSafe(F.coalesce("text", F.lit("")))
+    assert found.filter(same != F.col("found.restored")).count() == 0
+    found = found.filter("text is null or text not like '%▁%'")
     assert found.filter(~F.col("back").eqNullSafe(F.coalesce("text", F.lit("")))).count() == 0
 
 
@@ -156,8 +160,9 @@ def test_quality_of_unseen_documents_and_their_sites(labelled, docs):
 def test_audit_finds_the_damaged_records(spark):
     pages = spark.createDataFrame([(i, f"http://a.example/{i} x", "<p>\r\n\r\n" * (i % 7)) for i in range(300)] + [(1, None, None)] * 2, "page_id long, url string, html string")
     path = new_run_dir(spark, "page-records")
-    archives.page_records(pages.repartition(3), dt.datetime(2025, 1, 1)).write.parquet(path)
+    archives.page_records(pages.repartition(3), dt.datetime(2025, 1, 1), archive_bytes=20_000).write.parquet(path)
     records = spark.read.parquet(path)
+    assert records.select("archive").distinct().count() > 3  # three tasks, each with archives of limited size
     stored = new_run_dir(spark, "archives")
     archives.write_archives(records, stored)
     written, read = archives.record_hashes(records), archives.stored_hashes(spark, stored)
