@@ -143,6 +143,31 @@ def monthly_run_rate(daily: DataFrame) -> DataFrame:
     )
 
 
+def sales_trend(daily: DataFrame) -> DataFrame:
+    """Revenue of every calendar day, its seven-day total, and that total against the one 364 days before.
+
+    Days without sales count as 0. The total is null on the first six days, and the comparison where the earlier
+    total is null or 0. Each day adds its revenue to the seven totals it belongs to, so no task sees all days.
+    """
+    sold = daily.where(F.col("order_date").isNotNull()).select("order_date", cents("revenue").alias("day_cents"))
+    span = sold.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    days = span.select("first", F.explode(F.sequence("first", "last")).alias("order_date"))
+    weeks = (
+        sold.select(F.explode(F.sequence("order_date", F.date_add("order_date", 6))).alias("order_date"), "day_cents")
+        .groupBy("order_date").agg(F.sum("day_cents").alias("total"))
+    )
+    whole_week = F.col("order_date") >= F.date_add("first", 6)
+    trend = days.join(sold, "order_date", "left").join(weeks, "order_date", "left").select(
+        "order_date", F.coalesce("day_cents", F.lit(0)).alias("day_cents"), F.when(whole_week, F.coalesce("total", F.lit(0))).alias("week_cents")
+    )
+    before = trend.select(F.date_add("order_date", 364).alias("order_date"), F.col("week_cents").alias("before_cents"))
+    pesos = lambda name: F.col(name).cast("double") / _hundred()
+    return trend.join(before, "order_date", "left").select(
+        "order_date", pesos("day_cents").alias("revenue"), pesos("week_cents").alias("revenue_7d"), pesos("before_cents").alias("year_before_7d"),
+        F.when(F.col("before_cents") != 0, pesos("week_cents") / pesos("before_cents")).alias("year_ratio"),
+    )
+
+
 def daily_sorted(daily: DataFrame) -> DataFrame:
     """Daily rows by order date, the null date last (a range-partitioned global sort)."""
     return daily.orderBy(F.col("order_date").asc_nulls_last())

@@ -13,6 +13,8 @@ judged by its first position.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,3 +108,29 @@ def order_status_history(orders: DataFrame) -> DataFrame:
         "source", "order_id", "period", "first.status", F.col("first.fetched_at").alias("valid_from"),
         next_from.alias("valid_to"), "fetches",
     )
+
+
+def fetch_gaps(batches: DataFrame, history: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Days for which a source never gave a valid response, from ``first`` to ``last`` (default: all days of the responses).
+
+    ``attempts`` counts the responses stored for the day, ``last_reason`` tells why the latest of them was rejected, and
+    ``run_succeeded`` whether the scheduler has a successful run for the day all the same.
+    """
+    held = batches.agg(F.min("run_date"), F.max("run_date")).first()
+    first, last = first or held[0], last or held[1]
+    days = F.sequence(F.lit(first), F.lit(last)) if first and last and first <= last else F.array().cast("array<date>")
+    wanted = batches.select("source").distinct().select("source", F.explode(days).alias("run_date"))
+    fetched = responses.checked_responses(batches).groupBy("source", "run_date").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max(F.struct("fetched_at", "response_id", "reason"))["reason"].alias("last_reason"),
+        F.bool_or(F.col("reason").isNull()).alias("valid"),
+    )
+    done = history.where(F.col("state") == "success").select(F.col("logical_date").alias("run_date"), F.lit(True).alias("run_succeeded")).distinct()
+    return (
+        wanted.join(fetched, ["source", "run_date"], "left").where(~F.coalesce("valid", F.lit(False)))
+        .join(done, "run_date", "left")
+        .select(
+            "source", "run_date", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"), "last_reason",
+            F.coalesce("run_succeeded", F.lit(False)).alias("run_succeeded"),
+        )
+    )

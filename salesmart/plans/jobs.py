@@ -281,6 +281,11 @@ def monthly_run_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.monthly_run_rate(_daily(spark, tables_dir))
 
 
+def sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of every day with its weekly total, compared with a year before."""
+    return metrics.sales_trend(_daily(spark, tables_dir))
+
+
 def daily_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sales rows in date order, the null date last."""
     return metrics.daily_sorted(_daily(spark, tables_dir))
@@ -452,6 +457,11 @@ def fetch_day_responses(
     )
 
 
+def fetch_gaps(spark: SparkSession, tables_dir: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Days for which an order service never gave a valid response, even where the scheduler counts the day as done."""
+    return reruns.fetch_gaps(T.order_batches(spark, tables_dir), T.run_history(spark, tables_dir), first, last)
+
+
 def sales_daily_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order service and run day, what its effective response reports: orders and delivered sales."""
     effective = responses.effective_responses(T.order_batches(spark, tables_dir))

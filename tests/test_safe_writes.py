@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.config import new_run_dir
-from salesmart.operators import metrics, quality, star
+from salesmart.operators import metrics, quality, reruns, star
 from salesmart.plans import ingest, jobs
 from salesmart.plans.staging import StagingArea
 from salesmart.plans.warehouse import WAREHOUSE_TABLES, Warehouse, build_warehouse, load_times
@@ -119,6 +119,30 @@ def test_named_jobs_keep_their_record_and_target(spark, sf001):
     assert {t.name for t in spark.catalog.listTables(target) if not t.isTemporary} == set(WAREHOUSE_TABLES) == {r["table_name"] for r in counts.collect()}
 
 
+def test_trend_compares_weeks_a_year_apart(spark):
+    first = dt.date(2024, 1, 1)
+    on = lambda day: first + dt.timedelta(days=day)
+    daily = spark.createDataFrame([(on(0), 10.1), (on(6), 0.2), (on(8), 5.0), (on(371), 20.6), (None, 9.0)], "order_date date, revenue double")
+    rows = {r["order_date"]: tuple(r)[1:] for r in metrics.sales_trend(daily).collect()}
+    assert sorted(rows) == [on(day) for day in range(372)]
+    assert rows[on(0)] == (10.1, None, None, None) and rows[on(1)] == (0.0, None, None, None)
+    assert rows[on(6)] == (0.2, 10.3, None, None) and rows[on(8)] == (5.0, 5.2, None, None) and rows[on(20)] == (0.0, 0.0, None, None)
+    assert rows[on(370)] == (0.0, 0.0, 10.3, 0.0) and rows[on(371)] == (20.6, 20.6, 0.2, 103.0)
+    assert metrics.sales_trend(daily.where("order_date is null")).count() == 0
+
+
+def test_gaps_are_days_without_a_valid_response(spark):
+    at = lambda hour: dt.datetime(2025, 11, 20, hour)
+    rows = [
+        (1, "a", D15, at(1), 200, '{"orders": []}'), (2, "a", D15, at(2), 503, "{}"), (3, "a", D17, at(1), 200, "{"), (4, "a", D17, at(2), 503, "{}"),
+        (4, "a", D17, at(2), 503, "{}"), (5, "b", D17, at(1), 200, '{"orders": []}'),
+    ]
+    history = spark.createDataFrame([(D16, "success"), (D16, "failed"), (D17, "running")], "logical_date date, state string")
+    found = _rows(reruns.fetch_gaps(fx.batches(spark, rows), history), "source", "run_date", "attempts", "last_reason", "run_succeeded")
+    assert found == [("a", D16, 0, None, True), ("a", D17, 2, "http_status", False), ("b", D15, 0, None, False), ("b", D16, 0, None, True)]
+    assert reruns.fetch_gaps(fx.batches(spark, rows), history, D18, D18).count() == 2
+
+
 FACT = "order_date date, order_id string, customer_id string, product_code string, product_name string, province string, quantity bigint, line_total double"
 
 
