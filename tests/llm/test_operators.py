@@ -25,7 +25,6 @@ def docs(spark):
     rng = random.Random(1)
     base, passage = _words(rng, 120), _words(rng, 70)
     rows = [(1, base), (2, base), (2, base), (3, None), (4, ""), (None, _words(rng, 30)), (5, passage + " " + _words(rng, 50)), (6, _words(rng, 40) + " é " + passage)]
-    rows += [(9, passage[50:350] + _words(rng, 30))]
     rows += [(7, base + " end"), (8, _words(rng, 20000))]
     frame = spark.createDataFrame([(i, t, None if i == 3 else "en", None if i == 4 else "s", len(t or ""), 0, 0) for i, t in rows], DOCS)
     return frame.repartition(3)
@@ -43,7 +42,8 @@ def test_shards_are_contiguous_and_balanced(docs):
 
 def test_repeats_equal_a_plain_search(docs):
     length, shorter = 400, 250
-    docs = docs.withColumn("span_id", F.lit(1)).withColumn("span_list", F.lit(2))
+    part = docs.where("doc_id = 5").withColumn("doc_id", F.lit(9).cast("long")).withColumn("text", F.substring("text", 51, 300))
+    docs = docs.unionByName(part).withColumn("span_id", F.lit(1)).withColumn("span_list", F.lit(2))
     rows = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.collect()]
     covered = []
     for size in (length, shorter):
