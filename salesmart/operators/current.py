@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.expressions import sum_of_cents
+from salesmart.functions.expressions import cents, sum_of_cents
 
 
 def latest_runs(headers: DataFrame, lines: DataFrame | None = None) -> DataFrame:
@@ -42,3 +42,39 @@ def cleaning_report(latest: DataFrame, headers: DataFrame, lines: DataFrame) ->
         (F.col("header_rows") - n_headers).alias("headers_removed"), (F.col("line_rows") - n_lines).alias("lines_removed"),
         F.coalesce("_revenue", F.lit(0.0)).alias("revenue"),
     )
+
+
+def reconcile_orders(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Current orders whose header disagrees with their lines, or that have lines and no header.
+
+    Differences are header minus lines, exact to the cent. A null header value (but for shipping) makes its difference null,
+    which is reported too. Lines are summed per order before they meet the headers.
+    """
+    latest = latest_runs(headers, lines)
+    summed = {"subtotal_diff": "subtotal", "discount_diff": "discount_amount", "tax_diff": "tax_amount", "total_diff": "total"}
+    by_order = current_rows(lines, latest).where("order_id IS NOT NULL").groupBy("order_id").agg(
+        F.max("run_date").alias("line_run"), F.count(F.lit(1)).alias("items_diff_lines"),
+        *[F.sum(cents(c)).alias(f"{diff}_lines") for diff, c in summed.items()],
+    )
+    stated = {
+        "items_diff": F.col("items_count"),
+        "subtotal_diff": cents("subtotal"),
+        "discount_diff": cents("discount_total"),
+        "tax_diff": cents("tax_total"),
+        "total_diff": cents("total_amount") - F.coalesce(cents("shipping_cost"), F.lit(0)),
+    }
+    compared = (
+        current_rows(headers, latest).where("order_id IS NOT NULL")
+        .select("order_id", "run_date", F.lit(True).alias("has_header"), *[c.alias(diff) for diff, c in stated.items()])
+        .join(by_order, "order_id", "full_outer")
+        .select(
+            "order_id", F.coalesce("run_date", "line_run").alias("run_date"), F.coalesce("has_header", F.lit(False)).alias("has_header"),
+            *[(F.col(diff) - F.coalesce(f"{diff}_lines", F.lit(0))).alias(diff) for diff in stated],
+        )
+    )
+    agrees = F.lit(True)
+    for diff in stated:
+        agrees = agrees & F.col(diff).eqNullSafe(F.lit(0))
+    return compared.where(~agrees).select(
+        "order_id", "run_date", "has_header", "items_diff", *[(F.col(diff).cast("double") / F.lit(100.0)).alias(diff) for diff in summed]
+    )

@@ -18,6 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.expressions import cents, parse_order_date
+from salesmart.operators.orders import DELIVERED
 from salesmart.sources import responses
 
 CHANGE_COLUMNS = (
@@ -134,3 +136,47 @@ def fetch_gaps(batches: DataFrame, history: DataFrame, first: dt.date | None = N
             F.coalesce("run_succeeded", F.lit(False)).alias("run_succeeded"),
         )
     )
+
+
+def sales_restatements(batches: DataFrame) -> DataFrame:
+    """Per order date, the days (UTC) on which its known sales changed, with the figures at the end of the day.
+
+    Each valid response adds its own delivered sales on the day it arrives and takes back those of the response of the same
+    (source, run_date) before it. So no day's state is built from all responses known by then: the changes of a day are
+    summed and then added up over time. A response without delivered sales also takes back the one before it.
+    """
+    order, item = F.col("order"), F.col("item")
+    orders = responses.valid_responses(batches).select(
+        "source", "run_date", "fetched_at", "response_id", F.explode_outer("orders").alias("order")
+    )
+    delivered = F.variant_get(order, "$.status", "string") == F.lit(DELIVERED)
+    items = orders.select(
+        "source", "run_date", "fetched_at", "response_id",
+        F.when(delivered, parse_order_date(F.variant_get(order, "$.order_date", "string"))).alias("order_date"),
+        F.explode_outer(F.when(delivered, F.variant_get(order, "$.items", "array<variant>"))).alias("item"),
+    )
+    response = ["source", "run_date", "fetched_at", "response_id"]
+    sales = items.groupBy(*response, "order_date").agg(
+        F.coalesce(F.sum(F.variant_get(item, "$.quantity", "bigint")), F.lit(0)).alias("units"),
+        F.coalesce(F.sum(cents(F.variant_get(item, "$.total", "double"))), F.lit(0)).alias("cents"),
+    )
+    by_response = sales.groupBy(*response).agg(F.collect_list(F.struct("order_date", "units", "cents")).alias("sales"))
+    known_on = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
+    replaced_on = F.lead(known_on).over(Window.partitionBy("source", "run_date").orderBy("fetched_at", "response_id"))
+    steps = F.array(
+        F.struct("known_on", F.lit(1).alias("sign")), F.struct(F.col("replaced_on").alias("known_on"), F.lit(-1).alias("sign"))
+    )
+    changes = (
+        by_response.select("sales", known_on.alias("known_on"), replaced_on.alias("replaced_on"))
+        .select("sales", F.explode(steps).alias("step")).where("step.known_on IS NOT NULL")
+        .select("step.known_on", "step.sign", F.inline("sales"))
+        .groupBy("order_date", "known_on")
+        .agg(F.sum(F.col("sign") * F.col("units")).alias("units"), F.sum(F.col("sign") * F.col("cents")).alias("cents"))
+        .where("units != 0 OR cents != 0")
+    )
+    so_far = Window.partitionBy("order_date").orderBy("known_on")
+    return changes.select(
+        "order_date", "known_on", F.sum("units").over(so_far).alias("units_sold"),
+        (F.sum("cents").over(so_far).cast("double") / F.lit(100.0)).alias("revenue"),
+        (F.col("cents").cast("double") / F.lit(100.0)).alias("revenue_change"),
+    )

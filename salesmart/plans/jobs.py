@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.config import new_run_dir, run_start_time
 from salesmart.functions import expressions as X
-from salesmart.operators import current, customers, metrics, orders, quality, reruns, star
+from salesmart.operators import current, customers, metrics, orders, products, quality, reruns, star
 from salesmart.plans import daily, ingest
 from salesmart.plans.warehouse import Warehouse, build_warehouse as build_all, full_refresh, load_times, table_plans
 from salesmart.sources import responses
@@ -578,6 +578,28 @@ def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_cohorts(T.staged_headers(spark, tables_dir))
 
 
+def reconcile_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose header amounts disagree with their lines, or that have no header."""
+    return current.reconcile_orders(T.staged_headers(spark, tables_dir), T.staged_lines(spark, tables_dir))
+
+
+def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The versions of each product's name and category, saved as a table."""
+    wh = Warehouse.fresh(spark, "product_history")
+    return wh.save(products.product_history(T.staged_lines(spark, tables_dir)), "product_history")
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str, first_day: dt.date | None = None) -> DataFrame:
+    """Units of each product to expect in four weeks (default: the last four, to compare with what was sold)."""
+    daily = products.units_per_day(T.staged_headers(spark, tables_dir), T.staged_lines(spark, tables_dir))
+    return products.demand_forecast(Warehouse.fresh(spark, "forecast").save(daily, "units_per_day"), first_day)
+
+
+def sales_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the known sales of each order date changed as late orders and reruns came in."""
+    return reruns.sales_restatements(T.order_batches(spark, tables_dir))
+
+
 def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The periods of each order's status over all fetches of its source."""
     return reruns.order_status_history(_valid_orders(spark, tables_dir))

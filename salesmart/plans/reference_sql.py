@@ -473,7 +473,83 @@ SELECT todo.run_date, CAST(coalesce(h.orders, 0) AS BIGINT) AS orders, CAST(coal
 FROM todo LEFT JOIN h USING (run_date) LEFT JOIN n USING (run_date)"""
 
 # Every named job with a reference query, by job name.
+_CURRENT_CTE = """
+runs AS (
+  SELECT order_id, coalesce(h.run, l.run) AS run_date
+  FROM (SELECT order_id, max(run_date) AS run FROM staged_orders WHERE order_id IS NOT NULL GROUP BY order_id) h
+  FULL JOIN (SELECT order_id, max(run_date) AS run FROM staged_items WHERE order_id IS NOT NULL GROUP BY order_id) l USING (order_id)),
+headers AS (SELECT DISTINCT o.* FROM staged_orders o SEMI JOIN runs USING (order_id, run_date)),
+lines AS (SELECT DISTINCT i.* FROM staged_items i SEMI JOIN runs USING (order_id, run_date))"""
+
+RECONCILE_ORDERS = f"""
+WITH {_CURRENT_CTE},
+compared AS (
+  SELECT h.order_id, h.run_date, true AS has_header,
+    items_count - (SELECT count(*) FROM lines l WHERE l.order_id = h.order_id) AS items_diff,
+    {_cents('subtotal')} - (SELECT coalesce(sum({_cents('l.subtotal')}), 0) FROM lines l WHERE l.order_id = h.order_id) AS subtotal_diff,
+    {_cents('discount_total')} - (SELECT coalesce(sum({_cents('l.discount_amount')}), 0) FROM lines l WHERE l.order_id = h.order_id) AS discount_diff,
+    {_cents('tax_total')} - (SELECT coalesce(sum({_cents('l.tax_amount')}), 0) FROM lines l WHERE l.order_id = h.order_id) AS tax_diff,
+    {_cents('total_amount')} - coalesce({_cents('shipping_cost')}, 0)
+      - (SELECT coalesce(sum({_cents('l.total')}), 0) FROM lines l WHERE l.order_id = h.order_id) AS total_diff
+  FROM headers h)
+SELECT order_id, run_date, has_header, CAST(items_diff AS BIGINT) AS items_diff, CAST(subtotal_diff AS DOUBLE) / 100 AS subtotal_diff,
+  CAST(discount_diff AS DOUBLE) / 100 AS discount_diff, CAST(tax_diff AS DOUBLE) / 100 AS tax_diff, CAST(total_diff AS DOUBLE) / 100 AS total_diff
+FROM compared
+WHERE (items_diff = 0 AND subtotal_diff = 0 AND discount_diff = 0 AND tax_diff = 0 AND total_diff = 0) IS NOT TRUE
+UNION ALL
+SELECT DISTINCT order_id, run_date, false, CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)
+FROM lines ANTI JOIN headers USING (order_id)"""
+
+PRODUCT_HISTORY = f"""
+WITH described AS (
+  SELECT product_code, run_date, product_name, category,
+    row_number() OVER (PARTITION BY product_code, run_date ORDER BY count(*) DESC, product_name NULLS LAST, category NULLS LAST) AS place
+  FROM staged_items WHERE product_code IS NOT NULL GROUP BY product_code, run_date, product_name, category),
+days AS (
+  SELECT *, row_number() OVER w = 1 OR product_name IS DISTINCT FROM lag(product_name) OVER w
+    OR category IS DISTINCT FROM lag(category) OVER w AS begins
+  FROM described WHERE place = 1 WINDOW w AS (PARTITION BY product_code ORDER BY run_date)),
+versions AS (
+  SELECT product_code, product_name, category, run_date AS valid_from,
+    row_number() OVER w AS version, lead(run_date) OVER w AS valid_to
+  FROM days WHERE begins WINDOW w AS (PARTITION BY product_code ORDER BY run_date))
+SELECT v.product_code, CAST(version AS INTEGER) AS version, v.product_name, v.category, valid_from, valid_to, count(*) AS line_count,
+  CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, CAST(coalesce(sum({_cents('total')}), 0) AS DOUBLE) / 100 AS revenue
+FROM versions v JOIN staged_items i ON i.product_code = v.product_code AND run_date >= valid_from AND (valid_to IS NULL OR run_date < valid_to)
+GROUP BY ALL"""
+
+SALES_RESTATEMENTS = f"""
+WITH {VALID_ORDERS_CTE},
+items AS (
+  SELECT response_id, CAST(json_extract_string(o, '$.order_date') AS DATE) AS order_date, unnest(CAST(json_extract(o, '$.items') AS JSON[])) AS i
+  FROM orders WHERE json_extract_string(o, '$.status') = 'delivered'),
+sales AS (
+  SELECT response_id, order_date, sum(CAST(json_extract_string(i, '$.quantity') AS BIGINT)) AS units,
+    sum({_cents("CAST(json_extract_string(i, '$.total') AS DOUBLE)")}) AS cents
+  FROM items GROUP BY ALL),
+days AS (SELECT DISTINCT CAST(fetched_at AS DATE) AS known_on FROM valid),
+known AS (
+  SELECT known_on, response_id FROM days JOIN valid ON CAST(fetched_at AS DATE) <= known_on
+  QUALIFY row_number() OVER (PARTITION BY known_on, source, run_date ORDER BY fetched_at DESC, response_id DESC) = 1),
+figures AS (
+  SELECT known_on, order_date, coalesce(sum(units), 0) AS units, coalesce(sum(cents), 0) AS cents
+  FROM known JOIN sales USING (response_id) GROUP BY ALL),
+filled AS (
+  SELECT d.known_on, o.order_date, coalesce(f.units, 0) AS units, coalesce(f.cents, 0) AS cents
+  FROM days d CROSS JOIN (SELECT DISTINCT order_date FROM sales) o
+  LEFT JOIN figures f ON f.known_on = d.known_on AND f.order_date IS NOT DISTINCT FROM o.order_date),
+changes AS (
+  SELECT *, units - coalesce(lag(units) OVER w, 0) AS more_units, cents - coalesce(lag(cents) OVER w, 0) AS more_cents
+  FROM filled WINDOW w AS (PARTITION BY order_date ORDER BY known_on))
+SELECT order_date, known_on, CAST(units AS BIGINT) AS units_sold, CAST(cents AS DOUBLE) / 100 AS revenue,
+  CAST(more_cents AS DOUBLE) / 100 AS revenue_change
+FROM changes WHERE more_units <> 0 OR more_cents <> 0"""
+
+
 REFERENCE_SQL = {
+    "reconcile_orders": RECONCILE_ORDERS,
+    "product_history": PRODUCT_HISTORY,
+    "sales_restatements": SALES_RESTATEMENTS,
     "process_orders_lines": PROCESS_ORDERS_LINES,
     "catchup_missing_days": CATCHUP_MISSING_DAYS,
     "payload_parse": PAYLOAD_PARSE,
