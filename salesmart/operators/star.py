@@ -141,27 +141,38 @@ def fact_sales(
 
     ``keep_lines`` / ``keep_headers`` name extra columns of either side to carry along.
     """
+    return with_fact_keys(fact_values(silver_lines, silver_headers, keep_lines, keep_headers), loaded_at, (*keep_lines, *keep_headers))
+
+
+def fact_values(
+    silver_lines: DataFrame, silver_headers: DataFrame, keep_lines: tuple[str, ...] = (), keep_headers: tuple[str, ...] = ()
+) -> DataFrame:
+    """Fact rows without their keys, which are hashes of these values and would triple the size of a shuffle."""
     lines = silver_lines.select(*keep_lines,
-        "order_id", F.col("item_key").alias("sale_key"), "item_id", "product_code", "category",
+        "order_id", "item_id", "product_code", "category",
         "quantity", "unit_price", "discount_percentage", "discount_amount", "subtotal", "tax_amount",
         F.col("total").alias("line_total"),
     )
     headers = silver_headers.select(
-        *keep_headers, "order_id", "order_key", "customer_id", "order_date", "order_timestamp", "status", "payment_method",
+        *keep_headers, "order_id", "customer_id", "order_date", "order_timestamp", "status", "payment_method",
         F.col("shipping_province").alias("province"), F.col("shipping_city").alias("city"),
         "shipping_postal_code",
         F.col("total_amount").alias("order_total"), "shipping_cost",
     )
-    joined = lines_join_orders(lines, headers)
-    return joined.select(
-        "sale_key", "order_key",
+    return lines_join_orders(lines, headers)
+
+
+def with_fact_keys(values: DataFrame, loaded_at, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add the keys and the load time to fact values."""
+    return values.select(
+        surrogate_key("order_id", "item_id").alias("sale_key"), surrogate_key("order_id").alias("order_key"),
         surrogate_key("customer_id").alias("customer_key"),
         surrogate_key("product_code").alias("product_key"),
         surrogate_key("province", "city", "shipping_postal_code").alias("location_key"),
         date_key("order_date").alias("date_key"),
         *[c for c in FACT_COLUMNS[6:-1]],
         _stamp(loaded_at),
-        *keep_lines, *keep_headers,
+        *keep,
     )
 
 

@@ -4,7 +4,8 @@ The incremental warehouse stores the same eleven tables as a full build,
 plus the lineage each row needs to be found again:
 
 * bronze and silver tables are partitioned by the staged ``run_date``;
-* the fact is partitioned by its line's run date (``line_run_date``) and
+* the fact is partitioned by its line's run date (``line_run_date``), with the
+  few rows whose header comes from another run day (``other_day``) apart, and
   carries its header's run date (``order_run_date``);
 * dimensions and summaries are small and keep their plain layout.
 
@@ -13,13 +14,17 @@ A refresh over changed run days C then touches only what C can change:
 1. bronze and silver partitions of C are overwritten with the new rows;
 2. each dimension drops the tuples that C's old or new rows carry and adds
    back those still present anywhere in the new silver tables;
-3. fact rows whose line or header comes from a day in C are replaced; the
-   other rows of the same partitions are written back unchanged;
+3. fact partitions of C are overwritten. On other days only the rows with a
+   header from another day can change: where one does, these are written
+   anew, the unchanged ones with their load time;
 4. daily rows are recomputed for every order date whose fact rows changed,
    and monthly rows for the months of those dates.
 
 Rows outside those sets keep their contents and their load time; the
 result equals a full rebuild over the new staged area (load times aside).
+
+The files of a staging area hold one run day each. Tables that are derived from
+them row by row are written as they are read, without a shuffle.
 """
 
 from __future__ import annotations
@@ -31,17 +36,17 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.config import new_run_dir, run_start_time
+from salesmart.config import STORED_CODEC, new_run_dir, run_start_time
 from salesmart.operators import metrics, star
 from salesmart.plans.ingest import StagingArea
 from salesmart.plans.warehouse import BUILD_LEVELS, WAREHOUSE_TABLES, Warehouse
 
-PARTITION_OF = {
-    "bronze_orders": "run_date",
-    "bronze_items": "run_date",
-    "silver_orders": "run_date",
-    "silver_items": "run_date",
-    "fact_sales": "line_run_date",
+PARTITIONS_OF = {
+    "bronze_orders": ("run_date",),
+    "bronze_items": ("run_date",),
+    "silver_orders": ("run_date",),
+    "silver_items": ("run_date",),
+    "fact_sales": ("line_run_date", "other_day"),
 }
 
 _DIM_TUPLES = {
@@ -67,11 +72,6 @@ def _keep_matching(df: DataFrame, keys: DataFrame, cols, key_cols, how: str) ->
     return df.join(k, _null_safe_match(df, k, cols, [f"_k{i}" for i in range(len(cols))]), how)
 
 
-def _by_day(df: DataFrame, part: str) -> DataFrame:
-    """Gather the rows of a day before a write, so that it gets few files; large days are split."""
-    return df.hint("rebalance", F.col(part))
-
-
 class IncrementalWarehouse(Warehouse):
     """A warehouse whose tables carry run-day lineage so replaced days can be merged in place."""
 
@@ -84,40 +84,42 @@ class IncrementalWarehouse(Warehouse):
     def _stash(self, df: DataFrame) -> DataFrame:
         """Materialize a result in the shared work folder so its source table can be replaced."""
         path = new_run_dir(self.spark, "stash")
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        df.write.parquet(path, compression=STORED_CODEC)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def _save_partitioned(self, df: DataFrame, name: str) -> None:
         (
-            _by_day(df, PARTITION_OF[name]).write.mode("overwrite").format("parquet").partitionBy(PARTITION_OF[name])
-            .saveAsTable(self.qualified(name))
+            df.write.mode("overwrite").format("parquet").option("compression", STORED_CODEC)
+            .partitionBy(*PARTITIONS_OF[name]).saveAsTable(self.qualified(name))
         )
 
-    def _overwrite_partitions(self, df: DataFrame, name: str, days: list[dt.date]) -> None:
-        """Make each listed partition hold exactly ``df``'s rows of it (an empty one becomes empty)."""
-        part = PARTITION_OF[name]
-        columns = self.table(name).columns
-        stashed = self._stash(df.select(*columns))
-        with_rows = {r[part] for r in stashed.select(part).distinct().collect()}
+    def _overwrite_partitions(self, df: DataFrame, name: str, partitions: set[tuple]) -> None:
+        """Make each listed partition hold exactly ``df``'s rows of it (an empty one becomes empty).
+
+        ``df`` has rows of these partitions only and does not read the table.
+        """
+        parts = PARTITIONS_OF[name]
+        with_rows = {tuple(r) for r in df.select(*parts).distinct().collect()}
         if with_rows:
             key = "spark.sql.sources.partitionOverwriteMode"
             before = self.spark.conf.get(key, "static")
             self.spark.conf.set(key, "dynamic")
             try:
-                _by_day(stashed, part).write.insertInto(self.qualified(name), overwrite=True)
+                df.select(*self.table(name).columns).write.insertInto(self.qualified(name), overwrite=True)
             finally:
                 self.spark.conf.set(key, before)
-        empty_view = f"_empty_{uuid.uuid4().hex[:8]}"
-        stashed.limit(0).drop(part).createOrReplaceTempView(empty_view)
-        for day in sorted(set(days) - with_rows):
+        stored = {r["partition"] for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()}
+        left = {"/".join(f"{part}={_text(value)}" for part, value in zip(parts, p)): p for p in partitions - with_rows}
+        columns = ", ".join(f"`{c}`" for c in self.table(name).columns if c not in parts)
+        for place in sorted(stored & left.keys()):
+            spec = ", ".join(f"{part} = '{_text(value)}'" for part, value in zip(parts, left[place]))
             self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION ({part} = '{day.isoformat()}') "
-                f"SELECT * FROM {empty_view}"
+                f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION ({spec}) "
+                f"SELECT {columns} FROM {{rows}}", rows=self.spark.createDataFrame([], self.table(name).schema)
             )
-        self.spark.catalog.dropTempView(empty_view)
 
     def build(self, headers: DataFrame, lines: DataFrame, loaded_at=None) -> DataFrame:
-        """Full build of the eleven tables with lineage; returns row counts read back."""
+        """Full build of the eleven tables with lineage from the rows of a staging area; returns row counts read back."""
         loaded_at = loaded_at if loaded_at is not None else run_start_time()
         # Bronze is an unchanged copy of the staged rows, so silver and dim_date read them directly.
         steps = {
@@ -130,7 +132,7 @@ class IncrementalWarehouse(Warehouse):
             "dim_product": lambda: self.save(star.dim_product(self.table("silver_items"), loaded_at), "dim_product"),
             "dim_location": lambda: self.save(star.dim_location(self.table("silver_orders"), loaded_at), "dim_location"),
             "fact_sales": lambda: self._save_partitioned(
-                fact_by_day(self.table("silver_items"), self.table("silver_orders"), loaded_at), "fact_sales"
+                fact_by_day(fact_values(self.table("silver_items"), self.table("silver_orders")), loaded_at), "fact_sales"
             ),
             "sales_daily": lambda: self.save(metrics.sales_daily(self.table("fact_sales"), loaded_at), "sales_daily"),
             "sales_monthly": lambda: self.save(
@@ -146,6 +148,17 @@ class IncrementalWarehouse(Warehouse):
 
     # --------------------------------------------------------- refresh
 
+    def _touched_tuples(self, dim: str, source: str, old: DataFrame, new: DataFrame, cols, dim_cols) -> tuple[DataFrame, DataFrame]:
+        """The rows of a dimension that the changed days never carried, and the tuples they carried that are still present.
+
+        The new rows' tuples are present; only those that the days have lost are looked up in the whole source.
+        """
+        old, new = old.select(*cols).distinct(), new.select(*cols).distinct()
+        lost = self._stash(_keep_matching(old, new, cols, cols, "left_anti"))
+        kept = _keep_matching(self.table(dim), lost.unionByName(new), dim_cols, cols, "left_anti")
+        found = _keep_matching(self.table(source).select(*cols), lost, cols, cols, "left_semi")
+        return kept, new.unionByName(found)
+
     def refresh(
         self, area: StagingArea, changed_days: list[dt.date], old_headers: DataFrame, old_lines: DataFrame,
         loaded_at=None,
@@ -158,43 +171,43 @@ class IncrementalWarehouse(Warehouse):
         new_lines = area.lines().where(in_days)
 
         # 1. bronze and silver partitions of the changed days
-        self._overwrite_partitions(new_headers, "bronze_orders", days)
-        self._overwrite_partitions(new_lines, "bronze_items", days)
-        self._overwrite_partitions(silver_orders_by_day(new_headers, loaded_at), "silver_orders", days)
-        self._overwrite_partitions(silver_items_by_day(new_lines, loaded_at), "silver_items", days)
+        partitions = {(day,) for day in days}
+        self._overwrite_partitions(new_headers, "bronze_orders", partitions)
+        self._overwrite_partitions(new_lines, "bronze_items", partitions)
+        self._overwrite_partitions(silver_orders_by_day(new_headers, loaded_at), "silver_orders", partitions)
+        self._overwrite_partitions(silver_items_by_day(new_lines, loaded_at), "silver_items", partitions)
 
         # 2. dimensions: re-derive the tuples the changed days carry
-        touched_dates = old_headers.select("order_date").unionByName(new_headers.select("order_date"))
-        still = _keep_matching(
-            self.table("bronze_orders").select("order_date"), touched_dates, ["order_date"], ["order_date"],
-            "left_semi",
+        kept, present = self._touched_tuples(
+            "dim_date", "bronze_orders", old_headers, new_headers, ("order_date",), ("order_date",)
         )
-        kept = _keep_matching(self.table("dim_date"), touched_dates, ["order_date"], ["order_date"], "left_anti")
-        self.save(self._stash(kept.unionByName(star.dim_date(still))), "dim_date")
+        self.save(self._stash(kept.unionByName(star.dim_date(present))), "dim_date")
         for dim, (source, cols, dim_cols) in _DIM_TUPLES.items():
-            old_src = old_headers if source == "silver_orders" else old_lines
-            new_src = new_headers if source == "silver_orders" else new_lines
-            touched = old_src.select(*cols).unionByName(new_src.select(*cols))
-            kept = _keep_matching(self.table(dim), touched, dim_cols, cols, "left_anti")
-            present = _keep_matching(self.table(source), touched, cols, cols, "left_semi")
-            rebuilt = getattr(star, dim)(present, loaded_at)
-            self.save(self._stash(kept.unionByName(rebuilt)), dim)
+            old, new = (old_headers, new_headers) if source == "silver_orders" else (old_lines, new_lines)
+            kept, present = self._touched_tuples(dim, source, old, new, cols, dim_cols)
+            self.save(self._stash(kept.unionByName(getattr(star, dim)(present, loaded_at))), dim)
 
         # 3. fact rows whose line or header comes from a changed day; all others stay as they are
         fact, headers, lines = self.table("fact_sales"), self.table("silver_orders"), self.table("silver_items")
         changed = F.col("line_run_date").isin(days) | F.col("order_run_date").isin(days)
+        # Few orders have rows on changed and on other days. They are found by their ids alone, so that only their rows are joined.
+        ids = lines.select("order_id", "run_date").unionByName(headers.select("order_id", "run_date"))
+        shared = self._stash(ids.where(~in_days).join(ids.where(in_days), "order_id", "left_semi").select("order_id").distinct())
+        other_lines, other_headers = (rows.where(~in_days).join(shared, "order_id", "left_semi") for rows in (lines, headers))
         added = self._stash(
-            fact_by_day(lines.where(in_days), headers, loaded_at).unionByName(
-                fact_by_day(lines.where(~in_days), headers.where(in_days), loaded_at)
-            )
+            fact_values(lines.where(in_days), headers.where(in_days).unionByName(other_headers))
+            .unionByName(fact_values(other_lines, headers.where(in_days)))
         )
         touched = self._stash(
             fact.where(changed).select("line_run_date", "order_date")
             .unionByName(added.select("line_run_date", "order_date")).distinct()
         )
-        line_days = sorted(set(days) | {r["line_run_date"] for r in touched.select("line_run_date").distinct().collect()})
-        kept = fact.where(F.col("line_run_date").isin(line_days) & ~changed)
-        self._overwrite_partitions(kept.unionByName(added), "fact_sales", line_days)
+        other_days = {r["line_run_date"] for r in touched.select("line_run_date").distinct().collect()} - set(days)
+        kept = self._stash(fact.where(F.col("other_day") & F.col("line_run_date").isin(sorted(other_days)) & ~changed))
+        self._overwrite_partitions(
+            fact_by_day(added, loaded_at).unionByName(kept.hint("rebalance", F.col("line_run_date"))), "fact_sales",
+            {(day, other) for day in days for other in (False, True)} | {(day, True) for day in other_days},
+        )
 
         # 4. daily rows of every touched order date, monthly rows of their months
         dates = touched.select("order_date").distinct()
@@ -214,6 +227,11 @@ class IncrementalWarehouse(Warehouse):
         return self.row_counts(list(WAREHOUSE_TABLES))
 
 
+def _text(partition_value) -> str:
+    """A date or truth value as the name of its partition has it."""
+    return str(partition_value).lower()
+
+
 def silver_orders_by_day(staged: DataFrame, loaded_at) -> DataFrame:
     """Silver headers with the staged run date kept as lineage."""
     return star.silver_orders(staged, loaded_at, keep=("run_date",))
@@ -224,8 +242,15 @@ def silver_items_by_day(staged: DataFrame, loaded_at) -> DataFrame:
     return star.silver_items(staged, loaded_at, keep=("run_date",))
 
 
-def fact_by_day(silver_lines: DataFrame, silver_headers: DataFrame, loaded_at) -> DataFrame:
-    """Fact rows with the run dates of their line and header kept as lineage."""
+def fact_values(silver_lines: DataFrame, silver_headers: DataFrame) -> DataFrame:
+    """Values of fact rows, with the run dates of their line and header as lineage."""
     lines = silver_lines.withColumnRenamed("run_date", "line_run_date")
     headers = silver_headers.withColumnRenamed("run_date", "order_run_date")
-    return star.fact_sales(lines, headers, loaded_at, keep_lines=("line_run_date",), keep_headers=("order_run_date",))
+    return star.fact_values(lines, headers, keep_lines=("line_run_date",), keep_headers=("order_run_date",))
+
+
+def fact_by_day(values: DataFrame, loaded_at) -> DataFrame:
+    """Fact rows gathered by the run day of their line, so that a day gets few files; large days are split."""
+    gathered = values.hint("rebalance", F.col("line_run_date"))
+    other_day = ~F.col("line_run_date").eqNullSafe(F.col("order_run_date"))
+    return star.with_fact_keys(gathered, loaded_at, ("order_run_date", "line_run_date")).withColumn("other_day", other_day)

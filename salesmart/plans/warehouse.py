@@ -22,7 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.config import new_run_dir, run_start_time
+from salesmart.config import STORED_CODEC, new_run_dir, run_start_time
 from salesmart.operators import metrics, star
 from salesmart.sources.tables import bronze_headers, bronze_lines
 
@@ -74,7 +74,7 @@ class Warehouse:
         """
         place = self.spark.catalog.getDatabase(self.database).locationUri
         path = f"{place}/{name}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=STORED_CODEC)
         if self.spark.catalog.tableExists(self.qualified(name)) and self._same_columns(name, df):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(self.qualified(name))

@@ -140,7 +140,10 @@ def test_refresh_leaves_unrelated_orders_of_a_paired_day(spark):
     warehouse.build(area.headers(), area.lines(), first)
     old = area.snapshot([D[1]])
     area.replace_days(_headers(spark, (D[1], "B", "C", D[0], 3.0, None)), _lines(spark, (D[1], "B", "1", 3.0)), [D[1]])
+    files = lambda: {r["file"] for r in warehouse.table("fact_sales").where("order_total = line_total").select(F.input_file_name().alias("file")).collect()}
+    before = files()
     warehouse.refresh(area, [D[1]], *old, loaded_at=second)
+    assert before and before < files()  # rows whose line and header are of one unchanged day are not written again
     loads = warehouse.table("fact_sales").select("order_id", "line_total", "order_total", F.unix_timestamp("loaded_at").alias("at"))
     a, b = int(first.timestamp()), int(second.timestamp())
     assert _rows(loads) == [("A", 1.0, 1.0, a), ("B", 2.0, 2.0, a), ("B", 2.0, 3.0, b), ("B", 3.0, 2.0, b), ("B", 3.0, 3.0, b)]
