@@ -109,6 +109,28 @@ def test_a_late_older_response_causes_no_rewrite(spark):
     assert [r["response_id"] for r in store.effective([D15]).collect()] == [4]
 
 
+def _arriving(spark, number, source, hour=12):
+    """A made-up response of one source for the 15th."""
+    rows = fx.batches_rows({"2025-11-15": fx.worked_orders()["2025-11-15"]}, number, dt.datetime(2025, 11, 16, hour))
+    return fx.batches(spark, rows).withColumn("source", F.lit(source))
+
+
+def test_a_further_source_is_added_to_a_staged_day(spark):
+    root = new_run_dir(spark, "further-source")
+    area, store = StagingArea(spark, f"{root}/area"), incremental.ResponseStore(spark, f"{root}/store")
+    add = lambda parsed: area.add_rows(*ingest.staged_rows(parsed))
+    replace = lambda days: ingest.stage_days(area, store.effective(days), days)
+    written = []
+    for number, source, hour in ((1, "a", 12), (2, "b", 12), (2, "b", 12), (3, "a", 13)):  # a new source, the same again, a rerun
+        known = set(glob.glob(f"{area.root}/staged_orders/*"))
+        store.apply(_arriving(spark, number, source, hour), add, replace)
+        (new,) = set(glob.glob(f"{area.root}/staged_orders/*")) - known
+        written.append(spark.read.parquet(new).count())
+        assert _rows(area.counts(), "run_date", "orders", "items") == [(D15, 2, 3) if len(written) == 1 else (D15, 4, 6)]
+        assert area.headers().count() == area.counts().first()["orders"]
+    assert written == [2, 2, 4, 4]
+
+
 def test_named_jobs_keep_their_record_and_target(spark, sf001):
     root = new_run_dir(spark, "kept-catchup")
     assert jobs.catchup_missing_days(spark, sf001, root=root).count() > 0
