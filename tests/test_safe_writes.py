@@ -115,6 +115,10 @@ def _arriving(spark, number, source, hour=12):
     return fx.batches(spark, rows).withColumn("source", F.lit(source))
 
 
+def _stored_files(root):
+    return {path: os.stat(path).st_mtime_ns for path in glob.glob(f"{root}/**/*.parquet", recursive=True)}
+
+
 def test_a_further_source_is_added_to_a_staged_day(spark):
     root = new_run_dir(spark, "further-source")
     area, store = StagingArea(spark, f"{root}/area"), incremental.ResponseStore(spark, f"{root}/store")
@@ -131,6 +135,19 @@ def test_a_further_source_is_added_to_a_staged_day(spark):
     assert written == [2, 2, 4, 4]
 
 
+def test_daily_figures_add_a_further_source(spark):
+    root = new_run_dir(spark, "further-figures")
+    store, view = incremental.ResponseStore(spark, f"{root}/store"), incremental.DailySalesView(spark, f"{root}/view")
+    replace = lambda days: view.replace_days(store, days)
+    store.apply(_arriving(spark, 1, "a"), view.add, replace)
+    before, first = _stored_files(view.items_path), {r["order_date"]: r["units_sold"] for r in view.figures().collect()}
+    for again in (False, True):  # the second time after a stop
+        store.apply(_arriving(spark, 2, "b"), view.add, replace)
+        assert {r["order_date"]: r["units_sold"] for r in view.figures().collect()} == {day: 2 * units for day, units in first.items()}
+        if not again:
+            assert before and before.items() <= _stored_files(view.items_path).items()
+
+
 def test_named_jobs_keep_their_record_and_target(spark, sf001):
     root = new_run_dir(spark, "kept-catchup")
     assert jobs.catchup_missing_days(spark, sf001, root=root).count() > 0
