@@ -33,9 +33,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     A cut can fall inside a character, whose other bytes then go too.
     """
     found = free_name(docs, "cleaned")
-    cleaned = repeats.remove_repeats(docs, into=found, length=queries.PASSAGE_BYTES)
+    cleaned = repeats.remove_repeats(docs, into=found, length=queries.PASSAGE_BYTES, whole_characters=True)
     changed = F.col(found)["n_removed"] > 0
-    text = cleaned.withColumn("text", F.when(changed, repeats.kept_text(F.when(changed, F.col(found)["kept"]))).otherwise(F.col("text")))
+    text = cleaned.withColumn("text", F.when(changed, F.col(found)["kept"].cast("string")).otherwise(F.col("text")))
     n_chars = F.when(changed, F.length("text").cast("int")).otherwise(F.col("n_chars"))
     return text.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).drop(found)
 

@@ -251,7 +251,7 @@ KEPT = "struct<n_removed: bigint, n_spans: bigint, n_shared: bigint, kept: binar
 _KEPT = pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("n_shared", pa.int64()), ("kept", pa.binary())])
 
 
-def _cut(length: int) -> Callable:
+def _cut(length: int, whole_characters: bool) -> Callable:
     """Cuts the spans of repeats of ``length`` from each text; null where there are none of any length."""
 
     def cut(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -265,6 +265,8 @@ def _cut(length: int) -> Callable:
                 runs = merged((s["first"], s["end"]) for s in found if s["size"] == length)
                 edges = [0, *(p for run in runs for p in run), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                if whole_characters and runs:
+                    kept = kept.decode("utf-8", "ignore").encode()
                 n_shared = sum(end - first for first, end in shared)
                 rows.append({"n_removed": len(text) - len(kept), "n_spans": len(runs), "n_shared": n_shared, "kept": kept})
             yield pa.array(rows, _KEPT)
@@ -281,6 +283,7 @@ def remove_repeats(
     id_column: str = "doc_id",
     text_column: str = "text",
     most_surroundings: int = MOST_SURROUNDINGS,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Add a column ``into`` with each text after removing every byte that a repeat of ``length`` covers.
 
@@ -288,7 +291,8 @@ def remove_repeats(
     ``shorter`` bytes, which stay unless a longer repeat covers them) and ``kept`` (the remaining bytes joined). All
     occurrences go, also the first and those inside one text; repeats are judged on the
     input and never span two texts. Null texts count as empty. Rows that agree in id and text are copies of each
-    other, so they are repeats if they are long enough.
+    other, so they are repeats if they are long enough. A cut can fall inside a character; with ``whole_characters`` its
+    other bytes are removed too, so that what stays of a text is a text.
     """
     if into in docs.columns:
         raise ValueError(f"the documents already have a column {into}")
@@ -303,7 +307,7 @@ def remove_repeats(
     )
     joined = docs.alias("docs").join(spans, F.col(f"docs.{id_column}").eqNullSafe(F.col(own[0])) & (digest == F.col(own[1])), "left")
     text = text_bytes(f"docs.{text_column}")
-    cut = F.arrow_udf(_cut(length), KEPT).asNondeterministic()(F.when(F.col(own[2]).isNotNull(), text), F.col(own[2]))
+    cut = F.arrow_udf(_cut(length, whole_characters), KEPT).asNondeterministic()(F.when(F.col(own[2]).isNotNull(), text), F.col(own[2]))
     return joined.select("docs.*", cut.alias(into)).withColumn(into, F.coalesce(F.col(into), whole_of(text_column)))
 
 
@@ -311,14 +315,3 @@ def whole_of(text_column: str) -> Column:
     """What stays of a text without repeats."""
     zero = F.lit(0).cast("long")
     return F.struct(zero.alias("n_removed"), zero.alias("n_spans"), zero.alias("n_shared"), text_bytes(text_column).alias("kept"))
-
-
-def kept_text(kept: Column) -> Column:
-    """What stays of a text as a string, without characters that a cut has split."""
-
-    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([None if b is None else b.decode("utf-8", "ignore") for b in batch.to_pylist()], pa.string())
-
-    read.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(read, "string")(kept)

@@ -30,6 +30,8 @@ _WORDS = regex.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 _LETTERS = regex.compile(rf"{BLANK}*+(?:[\p{{L}}\p{{M}}]++|[^{BLANK}\p{{L}}\p{{M}}]++)|{BLANK}++")
 #: Words that a worker remembers before it starts anew.
 REMEMBERED = 300_000
+#: Texts whose segmentations a worker holds before it passes them on.
+TOGETHER = 200
 
 _CHANGES = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32()), ("ids", pa.list_(pa.int32()))]))
 _OTHERS = pa.list_(pa.struct([("score", pa.float64()), ("changes", _CHANGES)]))
@@ -189,9 +191,9 @@ def encode(docs: DataFrame, model: bytes, into: str, n: int = 3, text_column: st
 
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         segmenter = Segmenter(model, n)
-        for batch in texts:
+        for part in (batch.slice(first, TOGETHER) for batch in texts for first in range(0, len(batch), TOGETHER)):
             ids, scores, restored, others = [], [], [], []
-            for text in batch:
+            for text in part:
                 own = segmenter.encode(text.as_py().decode("utf-8", "replace"))
                 ids.append(np.array(own[0], np.int32))
                 scores.append(own[1])

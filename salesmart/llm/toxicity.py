@@ -55,6 +55,8 @@ class ToxicityModel:
 
 #: Words whose tokens or score a worker remembers before it starts anew.
 REMEMBERED = 500_000
+#: Shared by all words without known tokens, which are most; an empty set of its own takes more memory than the word.
+NO_TOKENS: frozenset[bytes] = frozenset()
 
 
 def tokens(word: bytes) -> list[bytes]:
@@ -72,7 +74,7 @@ class KnownTokens(dict):
     def __missing__(self, word: bytes) -> frozenset[bytes]:
         if len(self) > REMEMBERED:
             self.clear()
-        found = self[word] = self.known.intersection(tokens(word))
+        found = self[word] = self.known.intersection(tokens(word)) or NO_TOKENS
         return found
 
 

@@ -99,6 +99,12 @@ def test_best_segmentations_equal_all_ways_in_order(tokenizers_dir):
         assert segmenter.library.decode(segmenter.encode(text)[0]) == text
 
 
+def test_words_without_known_tokens_share_one_empty_set():
+    known = toxicity.KnownTokens(frozenset({b"zorgil "}))
+    assert known[b"zorgil"] == {b"zorgil "}
+    assert not known[b"clear"] and known[b"clear"] is known[b"fine"]
+
+
 def test_record_hashes_survive_a_wrong_length():
     record = lambda n, size: f"WARC/1.0\r\nContent-Length: {size}\r\n\r\n{'x' * n}\r\n\r\n".encode()
     good = list(archives.hash_stream(io.BytesIO(record(5, 5) + record(7, 7) + record(3, 3))))

@@ -63,3 +63,17 @@ def test_each_stage_but_the_last_keeps_the_columns(spark, planted):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, folder).columns == docs.columns
         assert stage(spark, docs, folder).count() == 0
+
+
+def test_each_executor_needs_only_one_python_worker_per_task_to_cut_passages(spark, planted):
+    """Every further Python operator in a stage doubles the workers, which keep their memory for later stages."""
+    docs = spark.read.parquet(f"{planted[0]}/documents.parquet")
+    plan = corpus_pipeline.remove_repeated_passages(spark, docs, planted[0])._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Join")[0].count("ArrowEvalPython") == 1
+
+
+def test_characters_that_a_cut_splits_go_whole(spark):
+    passage = _words(random.Random(3), 45)
+    rows = [(1, f"first é{passage}", "en", "s", 0), (2, f"second ũ{passage}", "en", "s", 0)]  # é and ũ share their last byte
+    found = corpus_pipeline.remove_repeated_passages(spark, spark.createDataFrame(rows, DOCUMENTS), "")
+    assert {(r["doc_id"], r["text"], r["n_chars"]) for r in found.collect()} == {(1, "first ", 6), (2, "second ", 7)}
